@@ -1,0 +1,22 @@
+"""Joins against small dimension-like frames, broadcast only when proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be broadcast. At 64 bytes
+# a row this is far below the default broadcast size limit.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to a lookup table, broadcasting it only after counting it.
+
+    The count runs over the (already aggregated) lookup side. Above
+    ``max_rows`` the join is left to the planner, which shuffles both sides
+    on the key and lets adaptive execution split skewed partitions.
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
