@@ -7,12 +7,10 @@ report costs one scan however many columns or stages it covers.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalcast.functions.unicode import fold_names
 from pedalcast.functions import (
     jvm_trim,
     least_row_key,
@@ -212,18 +210,6 @@ def late_ride_report(raw: DataFrame) -> DataFrame:
     )
 
 
-def fold_station_name(name):
-    """Unicode NFC, surrounding white space removed, then full lower-casing."""
-    if name is None:
-        return None
-    return unicodedata.normalize("NFC", name).strip().lower()
-
-
-@F.pandas_udf("string")
-def _fold_names(names: pd.Series) -> pd.Series:
-    return names.map(fold_station_name)
-
-
 def station_name_variants(raw: DataFrame) -> DataFrame:
     """Station names spelled in several ways differing only by case, white
     space or Unicode form.
@@ -236,7 +222,7 @@ def station_name_variants(raw: DataFrame) -> DataFrame:
         F.col("name").isNotNull()
     )
     spellings = names.groupBy("name").agg(F.count(F.lit(1)).alias("occurrences"))
-    folded = spellings.withColumn("normalized_name", _fold_names("name")).where(F.col("normalized_name") != "")
+    folded = spellings.withColumn("normalized_name", fold_names("name")).where(F.col("normalized_name") != "")
     return (
         folded.groupBy("normalized_name")
         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("occurrences").alias("occurrences"))
@@ -264,20 +250,31 @@ def coerce_facts(facts: DataFrame) -> DataFrame:
     return facts.select(*exprs)
 
 
-# Per-row rules of the published fact table; each is true when the row fails.
-FACT_ROW_RULES = {
-    "hour_range": ~F.coalesce(F.col("hour").between(0, 23), F.lit(False)),
-    "day_of_week_matches_date": ~F.coalesce(F.col("day_of_week") == F.dayofweek("date"), F.lit(False)),
-    "weekend_flag": ~F.coalesce(
-        F.col("is_weekend") == F.when(F.col("day_of_week").isin(1, 7), 1).otherwise(0), F.lit(False)
-    ),
-    "negative_trips": F.coalesce((F.col("classic_trips") < 0) | (F.col("electric_trips") < 0), F.lit(False)),
-    "duration_range": ~F.coalesce((F.col("avg_duration_min") > 0) & (F.col("avg_duration_min") < 1440), F.lit(False)),
-    "rider_type_value": ~F.coalesce(F.col("member_casual").isin("member", "casual"), F.lit(False)),
-    "empty_start_name": F.coalesce(jvm_trim("start_station_name") == "", F.lit(True)),
-}
-
-FACT_RULES = list(FACT_ROW_RULES) + ["repeated_rows", "start_code_conflicts", "end_code_conflicts"]
+def fact_row_rules() -> dict:
+    """Per-row rules of the published fact table; each is true when the row fails."""
+    return {
+        "hour_range": ~F.coalesce(F.col("hour").between(0, 23), F.lit(False)),
+        "day_of_week_matches_date": ~F.coalesce(F.col("day_of_week") == F.dayofweek("date"), F.lit(False)),
+        "weekend_flag": ~F.coalesce(
+            F.col("is_weekend") == F.when(F.col("day_of_week").isin(1, 7), 1).otherwise(0), F.lit(False)
+        ),
+        "negative_trips": F.coalesce((F.col("classic_trips") < 0) | (F.col("electric_trips") < 0), F.lit(False)),
+        "duration_range": ~F.coalesce((F.col("avg_duration_min") > 0) & (F.col("avg_duration_min") < 1440), F.lit(False)),
+        "rider_type_value": ~F.coalesce(F.col("member_casual").isin("member", "casual"), F.lit(False)),
+        "empty_start_name": F.coalesce(jvm_trim("start_station_name") == "", F.lit(True)),
+    }
+
+
+FACT_ROW_RULE_NAMES = [
+    "hour_range",
+    "day_of_week_matches_date",
+    "weekend_flag",
+    "negative_trips",
+    "duration_range",
+    "rider_type_value",
+    "empty_start_name",
+]
+FACT_RULES = FACT_ROW_RULE_NAMES + ["repeated_rows", "start_code_conflicts", "end_code_conflicts"]
 
 
 def _code_conflicts(facts: DataFrame, name: str, code: str):
@@ -294,7 +291,7 @@ def _code_conflicts(facts: DataFrame, name: str, code: str):
 def validate_hour_facts(facts: DataFrame) -> DataFrame:
     """Violations per published rule of the fact table, all ten rules listed."""
     row_counts = facts.agg(
-        *[F.count_if(failed).alias(rule) for rule, failed in FACT_ROW_RULES.items()],
+        *[F.count_if(failed).alias(rule) for rule, failed in fact_row_rules().items()],
         F.count(F.lit(1)).alias("_rows"),
     )
     distinct_rows = facts.select(*FACT_COLUMNS).distinct().select(F.count(F.lit(1))).scalar()
@@ -312,7 +309,7 @@ def validate_hour_facts(facts: DataFrame) -> DataFrame:
 def failing_fact_rows(facts: DataFrame) -> DataFrame:
     """Fact rows failing any per-row rule, with the names of the rules failed."""
     failed = F.filter(
-        F.array(*[F.when(expr, F.lit(rule)) for rule, expr in FACT_ROW_RULES.items()]), lambda x: x.isNotNull()
+        F.array(*[F.when(expr, F.lit(rule)) for rule, expr in fact_row_rules().items()]), lambda x: x.isNotNull()
     )
     return facts.withColumn("failed_rules", failed).where(F.size("failed_rules") > 0)
 

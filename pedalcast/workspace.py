@@ -8,7 +8,9 @@ that run without that setting (tests, one-off local runs) must set it first.
 
 from __future__ import annotations
 
+import os
 import posixpath
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +18,25 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session."""
-    value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, from the session.
+
+    On a cluster the setting is required. A single-machine session
+    (``local`` master) without it gets a per-application folder under the
+    machine's temporary directory, since there every task runs on that
+    machine.
+    """
+    value = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a shared folder "
-            "(for example an object store or HDFS path) before running jobs"
-        )
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at a shared folder "
+                "(for example an object store or HDFS path) before running jobs"
+            )
+        value = os.path.join(tempfile.gettempdir(), f"pedalcast-{sc.applicationId}")
+        os.makedirs(value, exist_ok=True)
+        sc.setCheckpointDir(value)
+        value = sc.getCheckpointDir() or value
     return value.rstrip("/")
 
 
