@@ -19,7 +19,15 @@ def fold_station_name(name):
     return unicodedata.normalize("NFC", name).strip().lower()
 
 
-@F.pandas_udf(StringType())
-def fold_names(names: pd.Series) -> pd.Series:
-    """Vectorised ``fold_station_name``."""
-    return names.map(fold_station_name)
+def fold_names(column):
+    """Vectorised ``fold_station_name`` as a column expression.
+
+    The batch function is defined locally so that it travels to the Python
+    workers by value: executors need pandas and the standard library, not
+    this package on their path.
+    """
+
+    def fold_batch(names: pd.Series) -> pd.Series:
+        return names.map(lambda n: None if n is None else unicodedata.normalize("NFC", n).strip().lower())
+
+    return F.pandas_udf(fold_batch, StringType())(column)

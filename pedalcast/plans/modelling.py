@@ -27,8 +27,9 @@ from pedalcast.workspace import ensure_checkpoint_dir
 SPLIT_SEED = 42
 TRAIN_FRACTION = 0.7
 
-_lock = threading.Lock()
+_lock = threading.RLock()
 _fitted: dict = {}
+_features: dict = {}
 
 
 def station_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,10 +88,23 @@ def avg_incoming_trips_corrected(spark: SparkSession, folder: str) -> DataFrame:
     return _incoming(spark, folder, "corrected")
 
 
+def _session_key(spark: SparkSession, folder: str, mode: str):
+    place = os.path.abspath(folder) if "://" not in folder else folder
+    return (spark.sparkContext.applicationId, place, mode)
+
+
 def feature_table(spark: SparkSession, folder: str, mode: str = "compat") -> DataFrame:
-    """The model input table of a variant, written and read back."""
-    table = feat.feature_table(_split(spark, folder), _incoming(spark, folder, mode), mode)
-    return write_table(table, job_output(spark, folder, f"features_{mode}"))
+    """The model input table of a variant, written and read back.
+
+    Written once per session and input folder: the fitted models and the
+    baseline read the same files, so a later call must not overwrite them.
+    """
+    key = _session_key(spark, folder, mode)
+    with _lock:
+        if key not in _features:
+            table = feat.feature_table(_split(spark, folder), _incoming(spark, folder, mode), mode)
+            _features[key] = write_table(table, job_output(spark, folder, f"features_{mode}"))
+        return _features[key]
 
 
 def demand_feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +123,7 @@ def fitted_models(spark: SparkSession, folder: str, mode: str = "compat"):
     Trained once per session and input folder, saved under the job output
     folder, and reused by the scoring, importance and comparison jobs.
     """
-    key = (os.path.abspath(folder) if "://" not in folder else folder, mode)
+    key = _session_key(spark, folder, mode)
     with _lock:
         if key in _fitted:
             return _fitted[key]
@@ -160,7 +174,11 @@ def score_station_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_metrics(spark: SparkSession, folder: str, mode: str) -> DataFrame:
-    scored = write_table(_scored(spark, folder, mode), job_output(spark, folder, f"scored_{mode}"))
+    key = ("scored",) + _session_key(spark, folder, mode)
+    with _lock:
+        if key not in _features:
+            _features[key] = write_table(_scored(spark, folder, mode), job_output(spark, folder, f"scored_{mode}"))
+        scored = _features[key]
     fitted = models.model_metrics(scored)
     baseline = models.mean_baseline_metrics(feature_table(spark, folder, mode))
     return fitted.unionByName(baseline), scored
