@@ -117,27 +117,36 @@ def mean_baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return models.mean_baseline_metrics(feature_table(spark, folder, "compat"))
 
 
-def fitted_models(spark: SparkSession, folder: str, mode: str = "compat"):
-    """The forest and boosted trees of a variant, with their feature table.
+def fitted_model(spark: SparkSession, folder: str, kind: str, mode: str = "compat"):
+    """The forest (``rf``) or boosted trees (``gbt``) of a variant, with the
+    feature table it was trained on.
 
     Trained once per session and input folder, saved under the job output
     folder, and reused by the scoring, importance and comparison jobs.
     """
-    key = _session_key(spark, folder, mode)
+    key = (kind,) + _session_key(spark, folder, mode)
     with _lock:
         if key in _fitted:
             return _fitted[key]
         ensure_checkpoint_dir(spark)
         table = feature_table(spark, folder, mode)
         train = table.where(F.col("split") == "train")
-        rf = models.fit_random_forest(train, **models.RF_PARAMS)
-        gbt = models.fit_boosted_trees(train, **models.GBT_PARAMS)
-        rf.write().overwrite().save(job_output(spark, folder, "models", mode, "rf"))
-        gbt.write().overwrite().save(job_output(spark, folder, "models", mode, "gbt"))
-        _fitted[key] = (rf, gbt, table)
+        if kind == "rf":
+            model = models.fit_random_forest(train, **models.RF_PARAMS)
+        else:
+            model = models.fit_boosted_trees(train, **models.GBT_PARAMS)
+        model.write().overwrite().save(job_output(spark, folder, "models", mode, kind))
+        _fitted[key] = (model, table)
         return _fitted[key]
 
 
+def fitted_models(spark: SparkSession, folder: str, mode: str = "compat"):
+    """Both fitted models of a variant and their feature table."""
+    rf, table = fitted_model(spark, folder, "rf", mode)
+    gbt, _ = fitted_model(spark, folder, "gbt", mode)
+    return rf, gbt, table
+
+
 def load_models(spark: SparkSession, folder: str, mode: str = "compat"):
     """Load the saved forest and boosted trees of a variant."""
     rf = RandomForestRegressionModel.load(job_output(spark, folder, "models", mode, "rf"))
@@ -152,13 +161,13 @@ def _scored(spark: SparkSession, folder: str, mode: str) -> DataFrame:
 
 def fit_random_forest_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Forest train and test error."""
-    rf, _, table = fitted_models(spark, folder, "compat")
+    rf, table = fitted_model(spark, folder, "rf", "compat")
     return models.model_metrics(models.predict_demand(rf, table, "rf"))
 
 
 def fit_boosted_trees_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted-trees train and test error."""
-    _, gbt, table = fitted_models(spark, folder, "compat")
+    gbt, table = fitted_model(spark, folder, "gbt", "compat")
     return models.model_metrics(models.predict_demand(gbt, table, "gbt"))
 
 
