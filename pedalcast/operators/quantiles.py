@@ -5,83 +5,81 @@ buffer, which does not scale when a group holds a large share of the rows.
 This module finds the exact lower quantile (the smallest value with at least
 the fraction q of the group's values at or below it) by repeated narrowing:
 each round one aggregate counts the values of each group in ``BUCKETS``
-equal-width buckets over the group's current interval; the bucket holding the
-wanted rank becomes the next interval. Only bucket counts (groups x buckets
-rows) reach the driver, and a handful of rounds pin down any double.
+equal-width buckets over the group's current interval (a partial aggregate,
+so only bucket counts cross the shuffle), and a running sum over those counts
+picks the bucket holding the wanted rank, which becomes the next interval.
+The per-group state lives in a small DataFrame checkpointed each round; it is
+broadcast to the scan only when its row count is under the lookup limit.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalcast.operators.joins import BROADCAST_ROW_LIMIT
+from pedalcast.workspace import cut_lineage
+
 BUCKETS = 4096
-MAX_ROUNDS = 12
+MAX_ROUNDS = 64
 
 
-def _key(row, group):
-    return tuple(row[g] for g in group)
+def _narrow(data: DataFrame, active: DataFrame, keys, n_active: int) -> DataFrame:
+    """One round: the bucket of each active group that holds its rank."""
+    side = active.select(*[F.col(k).alias(f"_s{k}") for k in keys], "_rank", "_lo", "_hi")
+    if n_active <= BROADCAST_ROW_LIMIT:
+        side = F.broadcast(side)
+    on = reduce(lambda a, b: a & b, [data[k].eqNullSafe(side[f"_s{k}"]) for k in keys])
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(BUCKETS))
+    bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(BUCKETS - 1)).cast("int")
+    counts = (
+        data.join(side, on, "inner")
+        .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+        .groupBy(*keys, "_rank", bucket.alias("_b"))
+        .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
+    )
+    running = F.sum("_c").over(
+        Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    picked = counts.withColumn("_cum", running).where(
+        (F.col("_cum") - F.col("_c") < F.col("_rank")) & (F.col("_cum") >= F.col("_rank"))
+    )
+    return picked.select(
+        *keys,
+        (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_rank"),
+        F.col("_bmin").alias("_lo"),
+        F.col("_bmax").alias("_hi"),
+    )
 
 
 def lower_quantiles(df: DataFrame, group, value: str, q: float, alias: str) -> DataFrame:
     """Exact lower ``q``-quantile of ``value`` per ``group`` (nulls and NaN ignored).
 
     Returns ``group + [alias]``. Runs a few aggregate jobs eagerly; each
-    shuffles only bucket counts.
+    shuffles only bucket counts, and no group's values meet in one task.
     """
-    spark = df.sparkSession
     group = list(group)
-    data = df.select(*group, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
+    keys = [f"_k{i}" for i in range(len(group))]
+    data = df.select(
+        *[F.col(g).alias(k) for g, k in zip(group, keys)], F.col(value).cast("double").alias("_v")
+    ).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    state = data.groupBy(*keys).agg(
+        F.greatest(F.lit(1), F.ceil(F.lit(float(q)) * F.count(F.lit(1)))).cast("long").alias("_rank"),
+        F.min("_v").alias("_lo"),
+        F.max("_v").alias("_hi"),
     )
-    stats = data.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")
-    ).collect()
-    # state per group: wanted rank among values in [lo, hi], interval bounds
-    state = {}
-    answers = {}
-    for r in stats:
-        rank = max(1, math.ceil(q * r["n"]))
-        if r["lo"] == r["hi"]:
-            answers[_key(r, group)] = r["lo"]
-        else:
-            state[_key(r, group)] = (rank, r["lo"], r["hi"])
-    for _ in range(MAX_ROUNDS):
-        if not state:
+    answers = []
+    for _ in range(MAX_ROUNDS + 1):
+        state = cut_lineage(state)
+        answers.append(state.where(F.col("_lo") == F.col("_hi")).select(*keys, F.col("_lo").alias("_q")))
+        active = state.where(F.col("_lo") < F.col("_hi"))
+        n_active = active.count()
+        if n_active == 0:
             break
-        bounds = spark.createDataFrame(
-            [list(k) + [lo, hi] for k, (_, lo, hi) in state.items()],
-            df.select(*group).schema.add("_lo", "double").add("_hi", "double"),
-        )
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(BUCKETS))
-        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(BUCKETS - 1)).cast("int")
-        joined = data.join(F.broadcast(bounds), [data[g].eqNullSafe(bounds[g]) for g in group], "inner")
-        joined = joined.select(*[data[g] for g in group], "_v", "_lo", "_hi").where(
-            (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-        )
-        counts = (
-            joined.groupBy(*group, bucket.alias("_b"))
-            .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax"))
-            .collect()
-        )
-        per_group = {}
-        for r in counts:
-            per_group.setdefault(_key(r, group), []).append((r["_b"], r["c"], r["bmin"], r["bmax"]))
-        next_state = {}
-        for k, (rank, _, _) in state.items():
-            seen = 0
-            for b, c, bmin, bmax in sorted(per_group.get(k, [])):
-                if seen + c >= rank:
-                    if bmin == bmax:
-                        answers[k] = bmin
-                    else:
-                        next_state[k] = (rank - seen, bmin, bmax)
-                    break
-                seen += c
-        state = next_state
-    if state:
+        state = _narrow(data, active, keys, n_active)
+    else:
         raise RuntimeError("quantile selection did not converge")
-    schema = df.select(*group).schema.add(alias, "double")
-    return spark.createDataFrame([list(k) + [v] for k, v in answers.items()], schema)
+    result = reduce(DataFrame.unionByName, answers)
+    return result.select(*[F.col(k).alias(g) for k, g in zip(keys, group)], F.col("_q").alias(alias))
