@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from pedalcast.functions import least_row_key, parse_ride_time, strip_blank, utc_hour_start
+from pedalcast.functions import nulls_last, parse_ride_time, strip_blank, utc_hour_start
 from pedalcast.operators.cleaning import duration_minutes, duration_ok
 from pedalcast.operators.integration import sortable_micros
 from pedalcast.schemas import RIDE_COLUMNS, CLEAN_RIDE_SCHEMA
@@ -95,23 +95,20 @@ def validate_stream_rows(rows: DataFrame) -> DataFrame:
 
 
 def _first_delivery(valid: DataFrame) -> DataFrame:
-    """One row per ride_id: earliest delivery, then least by the ride columns."""
+    """One row per ride_id: earliest delivery, then least by the ride columns
+    (times compared as parsed), then source file."""
+    parsed = {"started_at": F.col("_start"), "ended_at": F.col("_end")}
+    row = F.struct(
+        *[nulls_last(parsed.get(c, F.col(c))).alias(c) for c in RIDE_COLUMNS[1:]],
+        F.col("source_file").alias("source_file"),
+    )
     order = F.struct(
         sortable_micros(valid, "file_modified_at").alias("_at"),
-        least_row_key(RIDE_COLUMNS[1:], extra=[("source_file", F.col("source_file"))]).alias("_row"),
-        F.col("_start").alias("_s"),
-        F.col("_end").alias("_e"),
+        row.alias("_row"),
         F.col("trip_duration_min").alias("_d"),
     )
     best = valid.groupBy("ride_id").agg(F.min(order).alias("_w"))
-    cols = [F.col("ride_id")]
-    for c in RIDE_COLUMNS[1:]:
-        if c == "started_at":
-            cols.append(F.col("_w")["_s"].alias(c))
-        elif c == "ended_at":
-            cols.append(F.col("_w")["_e"].alias(c))
-        else:
-            cols.append(F.col("_w")["_row"][c]["v"].alias(c))
+    cols = [F.col("ride_id")] + [F.col("_w")["_row"][c]["v"].alias(c) for c in RIDE_COLUMNS[1:]]
     cols += [F.col("_w")["_d"].alias("trip_duration_min"), F.col("_w")["_row"]["source_file"].alias("source_file")]
     return best.select(*cols)
 
