@@ -205,7 +205,7 @@ def _train_job(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     tests = models.choose_best(metrics.where(F.col("split") == "test"))
     best = tests.where("is_best").select("model").first()["model"]
     out = metrics.withColumn("is_best", F.col("model") == F.lit(best)).orderBy("model", F.desc("split"))
-    write_table(out, job_output(spark, folder, f"model_metrics_{mode}"))
+    models.write_metrics(out, job_output(spark, folder, f"model_metrics_{mode}"))
     rf, gbt, _ = fitted_models(spark, folder, mode)
     importances = models.feature_importances(rf, "rf", spark).unionByName(models.feature_importances(gbt, "gbt", spark))
     write_table(importances, job_output(spark, folder, f"feature_importances_{mode}"))
