@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from pedalcast.functions import demand, is_valid_station, round_ratio_half_away
 from pedalcast.operators.joins import join_lookup
+from pedalcast.operators.quantiles import lower_quantiles
 from pedalcast.operators.ranking import best_per_group, top_k, top_k_per_group
+from pedalcast.workspace import cut_lineage
 
 
 def _sides(facts: DataFrame, keys, valid_only: bool) -> DataFrame:
@@ -235,6 +237,36 @@ def monthly_top_start_stations(facts: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("year_month", "rank", "station_name", "total_trips")
 
 
+def _station_hour_departures(facts: DataFrame) -> DataFrame:
+    """``(date, hour, start_station_name, d)``: departures per valid origin
+    and hour, only where the station has rows in that hour."""
+    return (
+        facts.where(is_valid_station("start_station_name"))
+        .groupBy("date", "hour", "start_station_name")
+        .agg(F.sum(demand()).alias("d"))
+    )
+
+
+def station_hour_demand_exact_quartiles(facts: DataFrame) -> DataFrame:
+    """Exact lower quartiles of hourly departures per valid origin.
+
+    Same columns as ``station_hour_demand_quantiles``, but p25, p50 and p75
+    are the exact lower quantiles (the smallest value with at least that
+    share of the station's hours at or below it). They are found by bucket
+    narrowing, so only bucket counts cross the shuffle and no station's
+    hours are gathered into one task. The station-hour table is written to
+    the shared checkpoint folder once, since every narrowing round reads it.
+    """
+    per_hour = cut_lineage(_station_hour_departures(facts))
+    stats = per_hour.groupBy("start_station_name").agg(
+        F.count(F.lit(1)).alias("station_hours"), F.max("d").alias("max_demand")
+    )
+    for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+        quantile = lower_quantiles(per_hour, ["start_station_name"], "d", q, name)
+        stats = stats.join(quantile.withColumn(name, F.col(name).cast("long")), "start_station_name", "left")
+    return stats.select("start_station_name", "station_hours", "p25", "p50", "p75", "max_demand")
+
+
 def station_hour_demand_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of hourly departures per valid origin.
 
@@ -242,12 +274,7 @@ def station_hour_demand_quantiles(facts: DataFrame, accuracy: int = 10000) -> Da
     with a third of all rides costs no more memory than any other; its rank
     error is at most n / ``accuracy``.
     """
-    per_hour = (
-        facts.where(is_valid_station("start_station_name"))
-        .groupBy("date", "hour", "start_station_name")
-        .agg(F.sum(demand()).alias("d"))
-    )
-    stats = per_hour.groupBy("start_station_name").agg(
+    stats = _station_hour_departures(facts).groupBy("start_station_name").agg(
         F.count(F.lit(1)).alias("station_hours"),
         F.percentile_approx("d", [0.25, 0.5, 0.75], accuracy).alias("_q"),
         F.max("d").alias("max_demand"),

@@ -190,6 +190,12 @@ def station_hour_demand_quantiles(spark: SparkSession, folder: str) -> DataFrame
     return stations.station_hour_demand_quantiles(hour_facts(spark, folder))
 
 
+def station_hour_demand_exact_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles of hourly departures per origin, for dock sizing
+    where an approximate rank is not good enough."""
+    return stations.station_hour_demand_exact_quartiles(hour_facts(spark, folder))
+
+
 def demand_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The seven headline winners."""
     return leaders.demand_leaders(hour_facts(spark, folder))
