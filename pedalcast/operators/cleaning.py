@@ -140,10 +140,15 @@ def deduplicated_rides(raw: DataFrame, count_as: str | None = None) -> DataFrame
     return keep_least_per_key(prepare_for_dedup(raw), "ride_id", RIDE_COLUMNS[1:], count_as=count_as)
 
 
+def clean_deduplicated(unique: DataFrame) -> DataFrame:
+    """Steps 6-7 of the main cleaner on the output of ``deduplicated_rides``."""
+    rides = filter_duration(add_duration(drop_unparsed(parse_times(unique))))
+    return rides.select(*OUTPUT_COLUMNS)
+
+
 def clean_rides(raw: DataFrame) -> DataFrame:
     """Main cleaner: one valid ride per ride_id with UTC times and a duration."""
-    rides = filter_duration(add_duration(drop_unparsed(parse_times(deduplicated_rides(raw)))))
-    return rides.select(*OUTPUT_COLUMNS)
+    return clean_deduplicated(deduplicated_rides(raw))
 
 
 def clean_rides_strict(raw: DataFrame) -> DataFrame:

@@ -98,7 +98,18 @@ def cleaning_stage_counts(raw: DataFrame, start: str = STUDY_START, end: str = S
     One pass: rows surviving step 2 are grouped per ride_id keeping their
     count, then one aggregate counts every later stage.
     """
-    unique = deduplicated_rides(raw, count_as="_copies")
+    total_input = raw.select(F.count(F.lit(1))).scalar()
+    return stage_counts_after_dedup(deduplicated_rides(raw, count_as="_copies"), total_input, start, end)
+
+
+def stage_counts_after_dedup(unique: DataFrame, total_input, start: str = STUDY_START, end: str = STUDY_END) -> DataFrame:
+    """``cleaning_stage_counts`` from rides already deduplicated with their
+    number of copies in ``_copies``, and the raw row count (a number or a
+    scalar column).
+
+    Lets a job deduplicate once, keep that table, and draw both the stage
+    counts and the cleaned rides from it.
+    """
     checked = add_duration(parse_times(unique))
     parsed = F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
     kept = parsed & duration_ok()
@@ -109,13 +120,16 @@ def cleaning_stage_counts(raw: DataFrame, start: str = STUDY_START, end: str = S
         F.count_if(kept).alias("duration"),
         F.count_if(kept & in_period("started_at", start, end)).alias("period"),
     )
-    total_input = raw.select(F.count(F.lit(1))).scalar()
-    return _stage_rows(totals.withColumn("input", total_input), CLEANING_STAGES)
+    return _stage_rows(totals.withColumn("input", F.lit(total_input)), CLEANING_STAGES)
 
 
 def timestamp_parse_failures(raw: DataFrame) -> DataFrame:
     """Start and end times that fail to parse after steps 1-5."""
-    unique = deduplicated_rides(raw)
+    return parse_failures_after_dedup(deduplicated_rides(raw))
+
+
+def parse_failures_after_dedup(unique: DataFrame) -> DataFrame:
+    """``timestamp_parse_failures`` from rides already deduplicated."""
     return unique.agg(
         F.count(F.lit(1)).alias("rows_checked"),
         F.count_if(parse_ride_time("started_at").isNull()).alias("started_at_nulls_after_parse"),

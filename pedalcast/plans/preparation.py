@@ -57,12 +57,15 @@ def clean_rides(spark: SparkSession, folder: str) -> DataFrame:
     """Main cleaner: one valid ride per ride_id with UTC times and duration.
 
     Also reports the null counts of the key columns before and after and the
-    unparsed start and end times, and writes the cleaned table.
+    unparsed start and end times, and writes the cleaned table. The rides
+    are deduplicated once; the cleaned table and the parse report both read
+    that written table.
     """
     raw = rides(spark, folder)
-    clean = write_table(cleaning.clean_rides(raw), job_output(spark, folder, "clean_rides"))
+    unique = write_table(cleaning.deduplicated_rides(raw), job_output(spark, folder, "clean_rides_unique"))
+    clean = write_table(cleaning.clean_deduplicated(unique), job_output(spark, folder, "clean_rides"))
     report("ride_null_report", quality.ride_null_report(raw, clean))
-    report("timestamp_parse_failures", quality.timestamp_parse_failures(raw))
+    report("timestamp_parse_failures", quality.parse_failures_after_dedup(unique))
     return clean
 
 
@@ -152,10 +155,21 @@ def ride_month_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _build(spark: SparkSession, folder: str, fraction, name: str) -> DataFrame:
-    """Clean, reduce, materialise the reduction, index and publish facts."""
+    """Clean, reduce, materialise the reduction, index and publish facts.
+
+    The raw rides are deduplicated once and that table is written; the
+    stage counts and the cleaned rides are both drawn from it, so the
+    delivered rows are scanned and shuffled by ride_id a single time.
+    """
     raw = rides(spark, folder)
-    report(f"{name}_stage_counts", quality.cleaning_stage_counts(raw, STUDY_START, STUDY_END))
-    clean = cleaning.clean_rides(raw)
+    unique = write_table(
+        cleaning.deduplicated_rides(raw, count_as="_copies"), job_output(spark, folder, f"{name}_unique")
+    )
+    total_input = raw.select(F.count(F.lit(1))).scalar()
+    report(
+        f"{name}_stage_counts", quality.stage_counts_after_dedup(unique, total_input, STUDY_START, STUDY_END)
+    )
+    clean = cleaning.clean_deduplicated(unique)
     if fraction is not None:
         period = facts.add_year_month(facts.filter_period(clean, STUDY_START, STUDY_END))
         kept = sampling.hash_sampled(SAMPLE_SEED, "ride_id", fraction)
