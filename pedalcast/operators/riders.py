@@ -163,3 +163,38 @@ def rider_hourly_profile(facts: DataFrame) -> DataFrame:
     rider_total = F.sum("total_trips").over(Window.partitionBy("member_casual"))
     share = F.coalesce(F.try_divide(F.col("total_trips").cast("double"), rider_total), F.lit(0.0))
     return sums.withColumn("share_of_rider", share)
+
+
+def rider_type_route_overlap(facts: DataFrame) -> DataFrame:
+    """How members and casual riders share each valid directed route.
+
+    Per route: all trips, trips by members, trips by casual riders and the
+    two shares of the route's trips (0.0 for a route without trips). Rider
+    types are folded; other or missing types count in the total only, so the
+    shares need not add up to one. Routes with a high casual share are where
+    a membership offer reaches the most riders who are not yet members.
+    """
+    d = demand()
+    rider = F.col("member_casual")
+    sums = (
+        _folded(_valid_route_rows(facts))
+        .groupBy("start_station_name", "end_station_name")
+        .agg(
+            F.sum(d).alias("total_trips"),
+            F.sum(F.when(rider == "member", d).otherwise(0)).alias("member_trips"),
+            F.sum(F.when(rider == "casual", d).otherwise(0)).alias("casual_trips"),
+        )
+    )
+
+    def share(part: str):
+        return F.coalesce(F.try_divide(F.col(part).cast("double"), F.col("total_trips")), F.lit(0.0))
+
+    return sums.select(
+        "start_station_name",
+        "end_station_name",
+        "total_trips",
+        "member_trips",
+        "casual_trips",
+        share("member_trips").alias("member_share"),
+        share("casual_trips").alias("casual_share"),
+    )

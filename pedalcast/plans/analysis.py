@@ -110,6 +110,12 @@ def round_trip_share(spark: SparkSession, folder: str) -> DataFrame:
     return riders.round_trip_share(hour_facts(spark, folder))
 
 
+def rider_type_route_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Member and casual trips and shares per route, to find the routes
+    where casual riders dominate."""
+    return riders.rider_type_route_overlap(hour_facts(spark, folder))
+
+
 def rider_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each rider type's trips spread over the hours of the day."""
     return riders.rider_hourly_profile(hour_facts(spark, folder))
