@@ -9,7 +9,7 @@ aggregate, reduced per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions import demand, is_valid_station, round_ratio_half_away
@@ -159,6 +159,38 @@ def station_hour_net_flow(facts: DataFrame) -> DataFrame:
     return flows.withColumn("net_flow", F.col("departures") - F.col("arrivals"))
 
 
+def station_rebalancing_need(facts: DataFrame) -> DataFrame:
+    """Expected net outflow of bikes per valid station and hour of day.
+
+    For every hour of day and station: departures and arrivals summed over
+    the dated fact rows, the number of days the facts cover, and the mean
+    net outflow per day (departures minus arrivals, divided by those days,
+    so days without rides at the station count as zero). ``rank`` orders the
+    stations within each hour by net outflow, largest first (ties by name):
+    the top of an hour lists where a truck should bring bikes before it,
+    the bottom where it should collect them. Each hour ranks at most one row
+    per station.
+    """
+    dated = facts.where(F.col("date").isNotNull() & F.col("hour").isNotNull())
+    days = dated.select(F.count_distinct("date")).scalar()
+    flows = (
+        _sides(dated, ["hour"], valid_only=True)
+        .groupBy("hour", "station_name")
+        .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+        .withColumn("net_outflow", F.col("departures") - F.col("arrivals"))
+    )
+    order = Window.partitionBy("hour").orderBy(F.desc("net_outflow"), F.asc("station_name"))
+    return flows.select(
+        "hour",
+        F.row_number().over(order).alias("rank"),
+        "station_name",
+        "departures",
+        "arrivals",
+        days.alias("days"),
+        (F.col("net_outflow") / days).alias("expected_net_outflow"),
+    )
+
+
 def daily_station_imbalance(facts: DataFrame) -> DataFrame:
     """Departures minus arrivals per valid station and date."""
     sides = _sides(facts, ["date"], valid_only=True)

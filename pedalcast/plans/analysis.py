@@ -202,6 +202,12 @@ def station_hour_demand_exact_quartiles(spark: SparkSession, folder: str) -> Dat
     return stations.station_hour_demand_exact_quartiles(hour_facts(spark, folder))
 
 
+def station_rebalancing_need(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily net outflow per station and hour of day, ranked within
+    each hour, to plan truck runs between stations."""
+    return stations.station_rebalancing_need(hour_facts(spark, folder))
+
+
 def demand_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The seven headline winners."""
     return leaders.demand_leaders(hour_facts(spark, folder))
