@@ -113,6 +113,33 @@ def avg_incoming_trips_corrected(route_hours: DataFrame, split: DataFrame, facts
     )
 
 
+def next_day_station_hours(station_hours: DataFrame) -> DataFrame:
+    """Station-hours to forecast: every origin code of ``station_hours`` in
+    each hour 0-23 of the day after its last date.
+
+    Same columns as a split label table, with ``split`` 'forecast' and no
+    label. The hours are generated per code (no join), and the calendar
+    fields follow the fact table: day_of_week 1 = Sunday, weekend days 1 and 7.
+    """
+    next_date = station_hours.select(F.date_add(F.max("date"), 1)).scalar()
+    codes = station_hours.where(F.col("start_station_name_idx").isNotNull()).select("start_station_name_idx").distinct()
+    rows = codes.select(
+        next_date.alias("date"),
+        F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"),
+        "start_station_name_idx",
+    )
+    day = F.dayofweek("date")
+    return rows.select(
+        "date",
+        "hour",
+        "start_station_name_idx",
+        day.alias("day_of_week"),
+        F.when(day.isin(1, 7), 1).otherwise(0).alias("is_weekend"),
+        F.lit("forecast").alias("split"),
+        F.lit(None).cast("long").alias("total_demand"),
+    ).where(F.col("date").isNotNull())
+
+
 def one_hot_day(df: DataFrame, column: str = "day_of_week") -> DataFrame:
     """Eight 0/1 columns dow_0..dow_7; dow_j is 1 when the day is j."""
     return df.withColumns({f"dow_{j}": (F.col(column) == j).cast("int") for j in range(8)}).na.fill(0, DOW_SLOTS)

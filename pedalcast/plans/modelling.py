@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pedalcast.operators import features as feat
 from pedalcast.operators import models, sampling
+from pedalcast.operators.joins import join_lookup
 from pedalcast.plans.common import hour_facts, job_output, report
 from pedalcast.sources import write_table
 from pedalcast.workspace import ensure_checkpoint_dir
@@ -199,6 +200,35 @@ def compare_demand_models(spark: SparkSession, folder: str) -> DataFrame:
     return models.choose_best(metrics.where(F.col("split") == "test"))
 
 
+def best_model_name(spark: SparkSession, folder: str, mode: str = "corrected") -> str:
+    """'rf' or 'gbt': the variant's model with the higher test R-squared."""
+    metrics, _ = _all_metrics(spark, folder, mode)
+    return models.choose_best(metrics.where(F.col("split") == "test")).where("is_best").select("model").first()["model"]
+
+
+def forecast_next_day_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand forecast for every origin station and hour of the day after
+    the last fact date, from the better of the leakage-free models.
+
+    The incoming-trips feature comes from the training station-hours, as in
+    fitting; station names are attached through the fact table's codes.
+    """
+    mode = "corrected"
+    best = best_model_name(spark, folder, mode)
+    rf, gbt, _ = fitted_models(spark, folder, mode)
+    facts = hour_facts(spark, folder)
+    rows = feat.next_day_station_hours(feat.station_hour_demand(facts))
+    features = feat.feature_table(rows, _incoming(spark, folder, mode), mode)
+    forecast = models.forecast_demand(rf if best == "rf" else gbt, features, best)
+    names = (
+        facts.where(F.col("start_station_name_idx").isNotNull())
+        .groupBy("start_station_name_idx")
+        .agg(F.min("start_station_name").alias("start_station_name"))
+    )
+    named = join_lookup(forecast, names, "start_station_name_idx", "left")
+    return named.select("date", "hour", "start_station_name_idx", "start_station_name", "model", "predicted_demand")
+
+
 def _train_job(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     metrics, scored = _all_metrics(spark, folder, mode)
     metrics = spark.createDataFrame(metrics.collect(), metrics.schema)
