@@ -8,10 +8,22 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.llm import ngram_join, packing, phrase_index, quality_rules, secret_scan, token_codes, token_counts
+from pedalcast.llm import (
+    html_text,
+    language,
+    ngram_join,
+    packing,
+    phrase_index,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    token_codes,
+    token_counts,
+)
+from pedalcast.llm.tables import stored
 from pedalcast.llm.tokens import read_tokenizer
 from pedalcast.sources import read_table
 from pedalcast.workspace import output_path
@@ -63,3 +75,30 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document."""
     model = secret_scan.train(secret_scan.example_findings(spark))
     return secret_scan.secrets_by_document(read_table(spark, folder, "documents"), model)
+
+
+def _held_out() -> Column:
+    """Whether a document is kept from training: a fifth of all ids."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality as the labelled ones show it."""
+    found = stored(quality_model.document_statistics(read_table(spark, folder, "documents")), "statistics")
+    found = found.withColumn("held_out", _held_out())
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality_model.train(found.where("not held_out").join(labels, "doc_id"))
+    scored = quality_model.score(found, model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language."""
+    docs = read_table(spark, folder, "documents")
+    found = language.identify(docs, language.train(docs.where(~_held_out())))
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(read_table(spark, folder, "pages"), html_text.train(html_text.example_pages()))
