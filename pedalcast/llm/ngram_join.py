@@ -8,9 +8,10 @@ reaches a threshold. The join never compares all documents of a group:
    shared; the others of each node are ordered rarest first.
 3. Similar sets share a shingle among the rarest few (the prefix). Nodes meet
    on those only, and length, position and suffix bounds discard most meetings.
-4. In each meeting place all nodes are first compared with one of them (a
-   star), which joins up groups of near copies at one comparison per node.
-   Only nodes that are still in different components then meet pairwise.
+4. In each meeting place all nodes first meet one of them only (a star), and
+   each is compared with one such partner. This joins up groups of near copies
+   at one comparison per node. Only nodes that are still in different
+   components then meet pairwise.
 5. Each surviving pair is verified once by intersecting the two sets.
 """
 
@@ -31,8 +32,9 @@ from pedalcast.llm.words import SPACED, find_words, ngrams, slices
 #: Bits of a shingle's hash kept beside its range, and their bytes.
 _TOKEN_BYTES = 5
 _TOKEN_BITS = 8 * _TOKEN_BYTES
-#: Ranges of shingles that the suffix bound counts apart.
-_PARTS = 8
+#: Bits of a node's signature: each is the parity of its shingles in one of as
+#: many parts, so sets differ in at least as many shingles as bits.
+_SIGNATURE = 256
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, int | None]]:
@@ -162,7 +164,7 @@ def _shared_shingles(dealt: DataFrame, bits: int) -> DataFrame:
 
 def _candidates(shared: DataFrame, percent: int) -> DataFrame:
     """Nodes that may have a partner: size of the set, its shared shingles
-    rarest first, how many of them lie in the prefix, and their number by part."""
+    rarest first, how many of them lie in the prefix, and their signature."""
 
     def order(table: pa.Table) -> pa.Table:
         node, size = _unpack(table, "nodes", np.int64), _unpack(table, "sizes", np.int32)
@@ -177,25 +179,27 @@ def _candidates(shared: DataFrame, percent: int) -> DataFrame:
             prefix = (high - low) - -(-percent * n // 100) + 1
             if prefix > 0:
                 own = token[low:high]
-                parts = np.bincount(own % _PARTS, minlength=_PARTS)
-                rows.append({"node": int(node[low]), "size": n, "prefix": prefix, "parts": parts, "tokens": own})
+                odd = np.bincount(own % _SIGNATURE, minlength=_SIGNATURE).astype(np.uint8) & 1
+                marks = np.packbits(odd).view(np.int64)
+                rows.append({"node": int(node[low]), "size": n, "prefix": prefix, "marks": marks, "tokens": own})
         return pa.Table.from_pylist(rows, schema=schema)
 
     kinds = [("node", pa.int64()), ("size", pa.int32()), ("prefix", pa.int32())]
-    schema = pa.schema([*kinds, ("parts", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int64()))])
+    schema = pa.schema([*kinds, ("marks", pa.list_(pa.int64())), ("tokens", pa.list_(pa.int64()))])
     return shared.groupBy("bucket").applyInArrow(
-        order, "node bigint, size int, prefix int, parts array<int>, tokens array<bigint>"
+        order, "node bigint, size int, prefix int, marks array<bigint>, tokens array<bigint>"
     )
 
 
 def _may_link(percent: int) -> Column:
     """Length, position and suffix bounds for nodes ``a`` and ``b`` that meet
     on a shingle with ``left`` shared shingles from there on."""
-    sizes = percent * (F.col("a.size") + F.col("b.size"))
+    sizes = F.col("a.size") + F.col("b.size")
     length = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
-    position = (100 + percent) * F.least("a.left", "b.left") >= sizes
-    parts = sum((F.least(F.col("a.parts")[i], F.col("b.parts")[i]) for i in range(_PARTS)), F.lit(0))
-    return length & position & ((100 + percent) * parts >= sizes)
+    position = (100 + percent) * F.least("a.left", "b.left") >= percent * sizes
+    marks = [F.bit_count(F.col("a.marks")[i].bitwiseXOR(F.col("b.marks")[i])) for i in range(_SIGNATURE // 64)]
+    differ = sum(marks, F.col("a.own") + F.col("b.own"))
+    return length & position & ((100 + percent) * (sizes - differ) >= 2 * percent * sizes)
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -214,27 +218,31 @@ def similar_sets(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFram
     bits = max(5, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     dealt = _dealt_shingles(docs, words, bits)
     nodes = stored(_candidates(_shared_shingles(dealt, bits), percent), "nodes")
+    shared = F.size("tokens")
     postings = nodes.select(
-        "node", "size", "parts", F.size("tokens").alias("shared"), F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("at", "token")
-    ).select("node", "size", "parts", "token", (F.col("shared") - F.col("at")).alias("left"))
-
-    hubs = postings.groupBy("token").agg(F.min("node").alias("hub"))
-    star = postings.select("token", "node").join(hubs, "token").where("node != hub")
-    star = star.groupBy(F.col("node").alias("u")).agg(F.min("hub").alias("v"))
-    near = stored(_verified(star, nodes, percent), "links")
-
-    roots = connected_components(near)
-    placed = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    placed = stored(placed, "postings")
-    groups = placed.groupBy("token", "root").count()
-    mixed = groups.groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n"))
-    mixed = placed.join(mixed.where("n > 1").select("token", "main"), "token")
-    apart = mixed.where("root != main").alias("a").join(mixed.alias("b"), "token")
-    once = (F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
-    pairs = apart.where((F.col("a.root") != F.col("b.root")) & once & _may_link(percent)).select(
-        F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v")
-    )
-    return near.union(stored(_verified(pairs.distinct(), nodes, percent), "links"))
+        "node", "size", "marks", (F.col("size") - shared).alias("own"), shared.alias("shared"),
+        F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("at", "token"),
+    ).select("node", F.col("node").alias("root"), "size", "marks", "own", "token", (F.col("shared") - F.col("at")).alias("left"))
+
+    apart = F.col("a.root") != F.col("b.root")
+    chosen = F.min_by(F.struct("node", "root", "size", "marks", "own", "left"), F.xxhash64("node", "token"))
+    hubs = postings.groupBy("token").agg(chosen.alias("hub")).select("token", "hub.*")
+    met = postings.alias("a").join(hubs.alias("b"), "token").where(apart & _may_link(percent))
+    star = met.groupBy(F.col("a.node").alias("u")).agg(F.min("b.node").alias("v"))
+    links = stored(_verified(star, nodes, percent), "links")
+
+    roots = connected_components(links)
+    placed = postings.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    meeting = stored(placed.join(mixed.select("token"), "token", "left_semi"), "postings")
+
+    # Nodes outside a place's largest component meet all nodes of the others.
+    groups = meeting.groupBy("token", "root").count().groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
+    others = meeting.join(groups, "token").where("root != main")
+    once = (F.col("b.root") == F.col("a.main")) | (F.col("a.node") < F.col("b.node"))
+    pairs = others.alias("a").join(meeting.alias("b"), "token").where(apart & once & _may_link(percent))
+    pairs = pairs.select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v")).distinct()
+    return links.union(stored(_verified(pairs, nodes, percent), "links"))
 
 
 def ngram_components(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
