@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # Accepted ride time text: 'yyyy-MM-dd', a space or 'T', 'HH:mm:ss', an
 # optional fraction of 1-6 digits and an optional zone 'Z' or +-hh[:mm].
-RIDE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:\d{2})?)?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}(:\d{2})?)$"
+RIDE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:\d{2})?)?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}(:\d{2})?)\z"
 
 
 def _col(c) -> Column:

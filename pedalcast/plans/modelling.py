@@ -91,20 +91,29 @@ def avg_incoming_trips_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 def _session_key(spark: SparkSession, folder: str, mode: str):
     place = os.path.abspath(folder) if "://" not in folder else folder
-    return (spark.sparkContext.applicationId, place, mode)
+    return (spark.sparkContext.applicationId, place, mode, _input_version(spark, folder))
+
+
+def _input_version(spark: SparkSession, folder: str) -> str:
+    """A mark of the fact table's files, which changes when any is replaced."""
+    files = hour_facts(spark, folder).select("_metadata").select("_metadata.*")
+    files = files.select("file_path", "file_size", "file_modification_time").distinct()
+    mark = files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return format(int(mark or 0) % (1 << 64), "016x")
 
 
 def feature_table(spark: SparkSession, folder: str, mode: str = "compat") -> DataFrame:
     """The model input table of a variant, written and read back.
 
-    Written once per session and input folder: the fitted models and the
-    baseline read the same files, so a later call must not overwrite them.
+    Written once per session and version of the input files: the fitted models
+    and the baseline read the same files, so a later call must not overwrite
+    them. New input gets a table of its own.
     """
     key = _session_key(spark, folder, mode)
     with _lock:
         if key not in _features:
             table = feat.feature_table(_split(spark, folder), _incoming(spark, folder, mode), mode)
-            _features[key] = write_table(table, job_output(spark, folder, f"features_{mode}"))
+            _features[key] = write_table(table, job_output(spark, folder, f"features_{mode}", key[-1]))
         return _features[key]
 
 
@@ -122,7 +131,7 @@ def fitted_model(spark: SparkSession, folder: str, kind: str, mode: str = "compa
     """The forest (``rf``) or boosted trees (``gbt``) of a variant, with the
     feature table it was trained on.
 
-    Trained once per session and input folder, saved under the job output
+    Trained once per session and version of the input files, saved under the job output
     folder, and reused by the scoring, importance and comparison jobs.
     """
     key = (kind,) + _session_key(spark, folder, mode)
@@ -187,7 +196,7 @@ def _all_metrics(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     key = ("scored",) + _session_key(spark, folder, mode)
     with _lock:
         if key not in _features:
-            _features[key] = write_table(_scored(spark, folder, mode), job_output(spark, folder, f"scored_{mode}"))
+            _features[key] = write_table(_scored(spark, folder, mode), job_output(spark, folder, f"scored_{mode}", key[-1]))
         scored = _features[key]
     fitted = models.model_metrics(scored)
     baseline = models.mean_baseline_metrics(feature_table(spark, folder, mode))

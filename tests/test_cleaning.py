@@ -8,6 +8,7 @@ import datetime as dt
 
 from pyspark.sql import Row
 
+from pedalcast.functions.times import parse_ride_time
 from pedalcast.operators import cleaning, integration, quality
 from pedalcast.schemas import RIDE_COLUMNS
 
@@ -16,7 +17,7 @@ LANDED = dt.datetime(2025, 11, 2, 3, 0, 0)
 
 
 def ride(ride_id, start, end, start_name="A", end_name="B", rider="member", rideable="classic_bike",
-         source="202510-citibike-tripdata_1.csv", landed=LANDED, **other):
+         source="tripdata_202510_000_1.csv", landed=LANDED, **other):
     values = dict(
         ride_id=ride_id, rideable_type=rideable, started_at=start, ended_at=end,
         start_station_name=start_name, start_station_id="s1", end_station_name=end_name,
@@ -101,7 +102,7 @@ def test_upsert_takes_latest_delivery_and_is_idempotent(spark):
     got = {r["ride_id"]: r for r in merged.collect()}
     assert sorted(got) == ["r1", "r2", "r3"]
     assert got["r1"]["ended_at"] == "2025-10-01 08:12:00"
-    assert got["r2"]["source_file"] == "202510-citibike-tripdata_1.csv"
+    assert got["r2"]["source_file"] == "tripdata_202510_000_1.csv"
     # merging the same fixes again, or merging in the other order, changes nothing
     again = integration.upsert_ride_fixes(merged, fixes)
     swapped = integration.upsert_ride_fixes(fixes, rides)
@@ -122,3 +123,8 @@ def test_quarantine_and_clean_partition_the_input(spark):
     quarantined = quality.quarantine_rides(raw)
     assert kept + quarantined.count() == len(rows)
     assert quarantined.where("reason IS NULL").count() == 0
+
+
+def test_time_with_a_newline_is_invalid(spark):
+    df = spark.createDataFrame([("2025-10-01T08:00:00Z",), ("2025-10-01T08:00:00Z\n",)], "t string")
+    assert [row[0] is None for row in df.select(parse_ride_time("t")).collect()] == [False, True]
