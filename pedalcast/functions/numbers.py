@@ -27,15 +27,15 @@ def round_ratio_half_away(num, den, factor: int = 1, digits: int = 2) -> Column:
     scale = 10**digits
     n = _col(num).cast("long") * F.lit(factor * scale)
     d = _col(den).cast("long")
-    q = F.floor((F.abs(n) * 2 + F.abs(d)) / (F.abs(d) * 2))
+    q = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.nullif(F.abs(d) * 2, F.lit(0).cast("long")))
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     return F.when(d != 0, signed / F.lit(float(scale)))
 
 
 def round2_decimal(x) -> Column:
-    """Round a double to 2 decimals, half away from zero, via DECIMAL(28,9).
+    """Round a double to 2 decimals once, half away from zero.
 
-    Going through a decimal rounds the value as written rather than its
-    nearest binary fraction, so 2.675 becomes 2.68.
+    Spark rounds the value as written rather than its nearest binary fraction,
+    so 2.675 becomes 2.68 and 2.67499999996 becomes 2.67.
     """
-    return F.round(_col(x).cast("decimal(28,9)"), 2).cast("double")
+    return F.round(_col(x).cast("double"), 2)

@@ -24,10 +24,11 @@ def fold_names(column):
 
     The batch function is defined locally so that it travels to the Python
     workers by value: executors need pandas and the standard library, not
-    this package on their path.
+    this package on their path. The function is marked non-deterministic so
+    that a filter on its result stays above the count that makes names distinct.
     """
 
     def fold_batch(names: pd.Series) -> pd.Series:
         return names.map(lambda n: None if n is None else unicodedata.normalize("NFC", n).strip().lower())
 
-    return F.pandas_udf(fold_batch, StringType())(column)
+    return F.pandas_udf(fold_batch, StringType()).asNondeterministic()(column)

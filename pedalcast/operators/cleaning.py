@@ -151,6 +151,17 @@ def clean_rides(raw: DataFrame) -> DataFrame:
     return clean_deduplicated(deduplicated_rides(raw))
 
 
+def deduplicated_strict(raw: DataFrame) -> DataFrame:
+    """One row per ride_id for the strict cleaner, with its copies in ``_copies``."""
+    staged = drop_missing(normalize_blanks(raw.select(*RIDE_COLUMNS)), REQUIRED_RIDE_COLUMNS + ["member_casual"])
+    return keep_least_per_key(staged, "ride_id", RIDE_COLUMNS[1:], count_as="_copies")
+
+
+def clean_deduplicated_strict(unique: DataFrame) -> DataFrame:
+    """The strict cleaner's steps after ``deduplicated_strict``."""
+    return lower_rider_type(clean_deduplicated(unique))
+
+
 def clean_rides_strict(raw: DataFrame) -> DataFrame:
     """Strict cleaner: drops rides without a rider type instead of imputing.
 
@@ -158,20 +169,16 @@ def clean_rides_strict(raw: DataFrame) -> DataFrame:
     ride_id (rider type not yet lower-cased), parse, duration, then
     lower-case the rider type.
     """
-    staged = drop_missing(normalize_blanks(raw.select(*RIDE_COLUMNS)), REQUIRED_RIDE_COLUMNS + ["member_casual"])
-    unique = keep_least_per_key(staged, "ride_id", RIDE_COLUMNS[1:])
-    valid = filter_duration(add_duration(drop_unparsed(parse_times(unique))))
-    return lower_rider_type(valid).select(*OUTPUT_COLUMNS)
+    return clean_deduplicated_strict(deduplicated_strict(raw))
 
 
-def strict_stage_counts(raw: DataFrame) -> DataFrame:
-    """Rows left after each stage of the strict cleaner, in one pass.
+def strict_stage_counts(unique: DataFrame, total_input: int) -> DataFrame:
+    """Rows left after each stage of the strict cleaner, from the output of
+    ``deduplicated_strict`` and the number of delivered rows.
 
     ``(stage_no, stage, row_count, removed)`` for input, required columns,
     deduplication, parsing and duration.
     """
-    staged = drop_missing(normalize_blanks(raw.select(*RIDE_COLUMNS)), REQUIRED_RIDE_COLUMNS + ["member_casual"])
-    unique = keep_least_per_key(staged, "ride_id", RIDE_COLUMNS[1:], count_as="_copies")
     checked = add_duration(parse_times(unique))
     parsed = F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
     totals = checked.agg(
@@ -180,9 +187,8 @@ def strict_stage_counts(raw: DataFrame) -> DataFrame:
         F.count_if(parsed).alias("parsing"),
         F.count_if(parsed & duration_ok()).alias("duration"),
     )
-    total_input = raw.select(F.count(F.lit(1))).scalar()
     stages = ["input", "required_columns", "deduplication", "parsing", "duration"]
-    return _stage_rows(totals.withColumn("input", total_input), stages)
+    return _stage_rows(totals.withColumn("input", F.lit(total_input)), stages)
 
 
 def _stage_rows(totals: DataFrame, stages) -> DataFrame:

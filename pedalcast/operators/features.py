@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions import demand
-from pedalcast.operators.joins import join_lookup
 
 DOW_SLOTS = [f"dow_{j}" for j in range(8)]
 FEATURE_COLUMNS = ["hour", "start_station_name_idx"] + DOW_SLOTS + ["is_weekend", "avg_incoming_trips"]
@@ -105,7 +104,7 @@ def avg_incoming_trips_corrected(route_hours: DataFrame, split: DataFrame, facts
     train_keys = split.where(F.col("split") == "train").select(*STATION_HOUR_KEY)
     train_routes = route_hours.join(train_keys, STATION_HOUR_KEY, "left_semi")
     codes = destination_to_origin_codes(facts)
-    arriving = join_lookup(train_routes.select("end_station_name_idx", "total_demand"), codes, "end_station_name_idx", "inner")
+    arriving = train_routes.select("end_station_name_idx", "total_demand").join(codes, "end_station_name_idx", "inner")
     means = arriving.groupBy("start_station_name_idx").agg(F.avg("total_demand").alias("avg_incoming_trips"))
     origins = split.select("start_station_name_idx").distinct()
     return origins.join(means, "start_station_name_idx", "left").select(
@@ -154,7 +153,7 @@ def feature_table(split: DataFrame, incoming: DataFrame, mode: str = "compat") -
     """
     key = "end_station_name_idx" if mode == "compat" else "start_station_name_idx"
     lookup = incoming.select(F.col(key).alias("_code"), F.col("avg_incoming_trips").alias("_incoming"))
-    joined = join_lookup(split, lookup, split["start_station_name_idx"] == lookup["_code"], "left")
+    joined = split.join(lookup, split["start_station_name_idx"] == lookup["_code"], "left")
     out = one_hot_day(joined).withColumn("avg_incoming_trips", F.coalesce(F.col("_incoming"), F.lit(0.0)))
     return out.select(
         "date", "hour", "start_station_name_idx", "split", *DOW_SLOTS, "is_weekend", "avg_incoming_trips", "total_demand"

@@ -35,6 +35,7 @@ from pedalcast.schemas import (
     REQUIRED_RIDE_COLUMNS,
     RIDE_COLUMNS,
 )
+from pedalcast.workspace import cut_lineage
 
 STUDY_START = "2025-10-01T00:00:00Z"
 STUDY_END = "2026-01-01T00:00:00Z"
@@ -102,10 +103,12 @@ def cleaning_stage_counts(raw: DataFrame, start: str = STUDY_START, end: str = S
     return stage_counts_after_dedup(deduplicated_rides(raw, count_as="_copies"), total_input, start, end)
 
 
-def stage_counts_after_dedup(unique: DataFrame, total_input, start: str = STUDY_START, end: str = STUDY_END) -> DataFrame:
+def stage_counts_after_dedup(
+    unique: DataFrame, total_input, start: str = STUDY_START, end: str = STUDY_END, facts: DataFrame | None = None
+) -> DataFrame:
     """``cleaning_stage_counts`` from rides already deduplicated with their
     number of copies in ``_copies``, and the raw row count (a number or a
-    scalar column).
+    scalar column). With ``facts``, the rows of that table are the last stage.
 
     Lets a job deduplicate once, keep that table, and draw both the stage
     counts and the cleaned rides from it.
@@ -120,7 +123,10 @@ def stage_counts_after_dedup(unique: DataFrame, total_input, start: str = STUDY_
         F.count_if(kept).alias("duration"),
         F.count_if(kept & in_period("started_at", start, end)).alias("period"),
     )
-    return _stage_rows(totals.withColumn("input", F.lit(total_input)), CLEANING_STAGES)
+    totals = totals.withColumn("input", F.lit(total_input))
+    if facts is None:
+        return _stage_rows(totals, CLEANING_STAGES)
+    return _stage_rows(totals.withColumn("facts", F.lit(facts.count())), [*CLEANING_STAGES, "facts"])
 
 
 def timestamp_parse_failures(raw: DataFrame) -> DataFrame:
@@ -142,12 +148,14 @@ def quarantine_rides(raw: DataFrame) -> DataFrame:
 
     Reasons: 'missing_required', 'duplicate', 'unparsed_time',
     'bad_duration'. Rows keep their original, untrimmed values. Each raw row
-    gets a row id; the surviving copy of a ride is the least normalised row,
-    ties broken by that id, found with a partial aggregate and joined back on
-    ride_id (adaptive execution splits a hot ride_id's partition).
+    gets a row id, checkpointed with the row so that every later step sees the
+    same ids. The surviving copy of a ride is the least normalised row, ties
+    broken by that id, found with a partial aggregate and joined back on
+    ride_id (adaptive execution splits a hot ride_id's partition). Incomplete
+    rows, with or without an id, need no join.
     """
     keep_cols = RIDE_COLUMNS + ["source_file", "file_modified_at"]
-    base = raw.select(*keep_cols).withColumn("_row", F.monotonically_increasing_id())
+    base = cut_lineage(raw.select(*keep_cols).withColumn("_row", F.monotonically_increasing_id()))
     norm = {f"_n_{c}": strip_blank(c) for c in RIDE_COLUMNS}
     norm["_n_member_casual"] = F.lower(strip_blank("member_casual"))
     staged = base.withColumns(norm)
@@ -173,14 +181,15 @@ def quarantine_rides(raw: DataFrame) -> DataFrame:
         )
         .withColumn("_s_duration", duration_minutes("_s_start", "_s_end"))
     )
-    joined = staged.join(survivors, staged["_n_ride_id"] == survivors["_s_ride_id"], "left")
+    joined = staged.where("_complete").join(survivors, F.col("_n_ride_id") == F.col("_s_ride_id"))
     reason = (
-        F.when(~F.col("_complete"), F.lit("missing_required"))
-        .when(F.col("_row") != F.col("_keep_row"), F.lit("duplicate"))
+        F.when(F.col("_row") != F.col("_keep_row"), F.lit("duplicate"))
         .when(F.col("_s_start").isNull() | F.col("_s_end").isNull(), F.lit("unparsed_time"))
         .when(~duration_ok("_s_duration"), F.lit("bad_duration"))
     )
-    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*keep_cols, "reason")
+    judged = joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*keep_cols, "reason")
+    incomplete = staged.where("not _complete").select(*keep_cols, F.lit("missing_required").alias("reason"))
+    return judged.unionByName(incomplete)
 
 
 def duplicate_ride_report(raw: DataFrame) -> DataFrame:
@@ -349,8 +358,8 @@ def restore_reduced_types(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
             "hour_bucket": parse_ride_time(strip_blank("hour_bucket")),
-            "classic_trips": F.col("classic_trips").try_cast("double").cast("long"),
-            "electric_trips": F.col("electric_trips").try_cast("double").cast("long"),
+            "classic_trips": F.col("classic_trips").try_cast("double").try_cast("long"),
+            "electric_trips": F.col("electric_trips").try_cast("double").try_cast("long"),
             "avg_duration_min": F.col("avg_duration_min").try_cast("double"),
             "start_station_name": F.trim("start_station_name"),
             "end_station_name": F.trim("end_station_name"),

@@ -8,8 +8,8 @@ each round one aggregate counts the values of each group in ``BUCKETS``
 equal-width buckets over the group's current interval (a partial aggregate,
 so only bucket counts cross the shuffle), and a running sum over those counts
 picks the bucket holding the wanted rank, which becomes the next interval.
-The per-group state lives in a small DataFrame checkpointed each round; it is
-broadcast to the scan only when its row count is under the lookup limit.
+The per-group state lives in a small DataFrame checkpointed each round; adaptive
+execution broadcasts it to the scan when its measured size allows.
 """
 
 from __future__ import annotations
@@ -19,18 +19,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalcast.operators.joins import BROADCAST_ROW_LIMIT
 from pedalcast.workspace import cut_lineage
 
 BUCKETS = 4096
 MAX_ROUNDS = 64
 
 
-def _narrow(data: DataFrame, active: DataFrame, keys, n_active: int) -> DataFrame:
+def _narrow(data: DataFrame, active: DataFrame, keys) -> DataFrame:
     """One round: the bucket of each active group that holds its rank."""
     side = active.select(*[F.col(k).alias(f"_s{k}") for k in keys], "_rank", "_lo", "_hi")
-    if n_active <= BROADCAST_ROW_LIMIT:
-        side = F.broadcast(side)
     on = reduce(lambda a, b: a & b, [data[k].eqNullSafe(side[f"_s{k}"]) for k in keys])
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(BUCKETS))
     bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(BUCKETS - 1)).cast("int")
@@ -75,10 +72,9 @@ def lower_quantiles(df: DataFrame, group, value: str, q: float, alias: str) -> D
         state = cut_lineage(state)
         answers.append(state.where(F.col("_lo") == F.col("_hi")).select(*keys, F.col("_lo").alias("_q")))
         active = state.where(F.col("_lo") < F.col("_hi"))
-        n_active = active.count()
-        if n_active == 0:
+        if active.isEmpty():
             break
-        state = _narrow(data, active, keys, n_active)
+        state = _narrow(data, active, keys)
     else:
         raise RuntimeError("quantile selection did not converge")
     result = reduce(DataFrame.unionByName, answers)

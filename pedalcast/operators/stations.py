@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.functions import demand, is_valid_station, round_ratio_half_away
-from pedalcast.operators.joins import join_lookup
 from pedalcast.operators.quantiles import lower_quantiles
 from pedalcast.operators.ranking import best_per_group, top_k, top_k_per_group
 from pedalcast.workspace import cut_lineage
@@ -236,7 +235,7 @@ def station_weekday_hour_profile(facts: DataFrame) -> DataFrame:
         .agg(F.sum(demand()).alias("total_trips"))
     )
     days = facts.groupBy("day_of_week").agg(F.count_distinct("date").alias("_dates"))
-    out = join_lookup(sums, days, "day_of_week", "left")
+    out = sums.join(days, "day_of_week", "left")
     return out.select(
         "start_station_name",
         "day_of_week",

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from pedalcast.operators import features as feat
 from pedalcast.operators import models, sampling
-from pedalcast.operators.joins import join_lookup
 from pedalcast.plans.common import hour_facts, job_output, report
 from pedalcast.sources import write_table
 from pedalcast.workspace import ensure_checkpoint_dir
@@ -234,7 +233,7 @@ def forecast_next_day_demand(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("start_station_name_idx")
         .agg(F.min("start_station_name").alias("start_station_name"))
     )
-    named = join_lookup(forecast, names, "start_station_name_idx", "left")
+    named = forecast.join(names, "start_station_name_idx", "left")
     return named.select("date", "hour", "start_station_name_idx", "start_station_name", "model", "predicted_demand")
 
 

@@ -72,11 +72,13 @@ def clean_rides(spark: SparkSession, folder: str) -> DataFrame:
 def clean_rides_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Stand-alone strict cleaner: drops rides without a rider type.
 
-    Reports rows left after each stage and writes the cleaned table.
+    Reports rows left after each stage and writes the cleaned table. The rides
+    are deduplicated once; both read that written table.
     """
     raw = rides(spark, folder)
-    report("strict_stage_counts", cleaning.strict_stage_counts(raw))
-    return write_table(cleaning.clean_rides_strict(raw), job_output(spark, folder, "clean_rides_strict"))
+    unique = write_table(cleaning.deduplicated_strict(raw), job_output(spark, folder, "clean_rides_strict_unique"))
+    report("strict_stage_counts", cleaning.strict_stage_counts(unique, raw.count()))
+    return write_table(cleaning.clean_deduplicated_strict(unique), job_output(spark, folder, "clean_rides_strict"))
 
 
 def quarantine_bad_rides(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,9 +168,6 @@ def _build(spark: SparkSession, folder: str, fraction, name: str) -> DataFrame:
         cleaning.deduplicated_rides(raw, count_as="_copies"), job_output(spark, folder, f"{name}_unique")
     )
     total_input = raw.select(F.count(F.lit(1))).scalar()
-    report(
-        f"{name}_stage_counts", quality.stage_counts_after_dedup(unique, total_input, STUDY_START, STUDY_END)
-    )
     clean = cleaning.clean_deduplicated(unique)
     if fraction is not None:
         period = facts.add_year_month(facts.filter_period(clean, STUDY_START, STUDY_END))
@@ -179,8 +178,12 @@ def _build(spark: SparkSession, folder: str, fraction, name: str) -> DataFrame:
         )
     reduced = facts.hourly_reduction(clean, STUDY_START, STUDY_END, fraction, SAMPLE_SEED)
     reduced = write_table(reduced, job_output(spark, folder, f"{name}_reduced"))
-    published = facts.project_facts(facts.index_categories(reduced))
-    return write_table(published, job_output(spark, folder, name))
+    published = write_table(facts.project_facts(facts.index_categories(reduced)), job_output(spark, folder, name))
+    report(
+        f"{name}_stage_counts",
+        quality.stage_counts_after_dedup(unique, total_input, STUDY_START, STUDY_END, facts=published),
+    )
+    return published
 
 
 def build_hourly_facts(spark: SparkSession, folder: str) -> DataFrame:

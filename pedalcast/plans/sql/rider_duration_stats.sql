@@ -15,9 +15,9 @@ WITH base AS (
     SELECT member_casual, min(a) AS med FROM ordered WHERE rn >= ceil(0.5 * n) GROUP BY member_casual
 )
 SELECT g.member_casual, CAST(g.t AS BIGINT) AS total_trips,
-       CAST(round(CAST(g.w / CAST(g.t AS DOUBLE) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS weighted_avg_duration_min,
-       CAST(round(CAST(g.mn AS DECIMAL(38, 9)), 2) AS DOUBLE) AS min_avg_duration_min, CAST(round(CAST(g.mx AS DECIMAL(38, 9)), 2) AS DOUBLE) AS max_avg_duration_min,
-       CAST(round(CAST(m.med AS DECIMAL(38, 9)), 2) AS DOUBLE) AS median_avg_duration_min, CAST(g.routes AS BIGINT) AS distinct_routes
+       CAST(round(CAST(CAST(g.w / CAST(g.t AS DOUBLE) AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DOUBLE) AS weighted_avg_duration_min,
+       CAST(round(CAST(CAST(g.mn AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DOUBLE) AS min_avg_duration_min, CAST(round(CAST(CAST(g.mx AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DOUBLE) AS max_avg_duration_min,
+       CAST(round(CAST(CAST(m.med AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DOUBLE) AS median_avg_duration_min, CAST(g.routes AS BIGINT) AS distinct_routes
 FROM groups g LEFT JOIN medians m ON m.member_casual IS NOT DISTINCT FROM g.member_casual
 WHERE g.t <> 0
 ORDER BY g.t DESC

@@ -7,12 +7,13 @@ from pedalcast.sources.csv import (
     write_csv,
     write_snapshot,
 )
-from pedalcast.sources.tables import read_table, table_path, write_table
+from pedalcast.sources.tables import read_latest, read_table, table_path, write_table
 
 __all__ = [
     "read_csv_inferred",
     "read_csv_untyped",
     "read_rides_csv",
+    "read_latest",
     "read_table",
     "table_path",
     "write_csv",

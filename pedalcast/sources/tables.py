@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +21,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Overwrite a Parquet table at ``path`` and return a frame reading it back.
-
-    The write runs in parallel, one file per task. Re-running replaces the
-    whole table, so a job that stopped half-way and is run again leaves the
-    same result. Reading the written table back cuts the lineage for later
-    steps.
+    """Write a new version of the Parquet table at ``path`` and return a frame
+    reading it back.
+
+    Each call writes a folder of its own below ``path``, in parallel, one file
+    per task. ``read_latest`` takes the newest finished one, so a rerun replaces
+    the table, frames of earlier versions still read, and a write that fails
+    leaves the last good version in place. Old versions stay until whoever owns
+    the folder removes them. Reading back cuts the lineage for later steps.
     """
-    writer = df.write.mode("overwrite")
+    version = posixpath.join(path, f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """Read the newest finished version of a table that ``write_table`` wrote."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "version-*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    versions = sorted(status.getPath().getParent().toString() for status in found or [])
+    if not versions:
+        raise FileNotFoundError(f"no finished version of a table at {path}")
+    return spark.read.parquet(versions[-1])
