@@ -23,6 +23,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(least.toDF("u", "v")).distinct()
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to another has no further edge, so that
+    each component is one node with all others pointing at it."""
+    ends = edges.select("u", F.lit(1).alias("points")).union(edges.select("v", F.lit(0)))
+    nodes = ends.groupBy("u").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
+    return nodes.where("points = 1 and edges > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``node, root`` for every node on an edge ``u, v`` (bigint).
 
@@ -32,11 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     written table. An edge from a node to itself is ignored, so a node with no
     other edge has no row.
     """
-    edges, before = edges.select("u", "v").where("u != v"), None
+    edges = edges.select("u", "v").where("u != v")
     while True:
         edges = stored(_small_star(_large_star(edges)), "edges")
-        mark = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if mark == before:
+        if _only_stars(edges):
             roots = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
             return roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
-        before = mark

@@ -203,17 +203,16 @@ def _may_link(percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``u, v`` whose sets are similar enough."""
+    """The rows of ``pairs`` whose sets ``u`` and ``v`` are similar enough."""
     u = nodes.select(F.col("node").alias("u"), F.col("size").alias("su"), F.col("tokens").alias("tu"))
     v = nodes.select(F.col("node").alias("v"), F.col("size").alias("sv"), F.col("tokens").alias("tv"))
     both = F.size(F.array_intersect("tu", "tv"))
-    return pairs.join(u, "u").join(v, "v").where((100 + percent) * both >= percent * (F.col("su") + F.col("sv"))).select("u", "v")
+    return pairs.join(u, "u").join(v, "v").where((100 + percent) * both >= percent * (F.col("su") + F.col("sv"))).drop("su", "sv", "tu", "tv")
 
 
 def similar_sets(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
-    """Return links ``u, v`` between shingle sets that connect exactly the sets
-    that similar pairs connect. Copies and pairs that are connected already get
-    no link of their own."""
+    """Return ``node, root`` for each shingle set with a similar one. ``root``
+    is the same for exactly the sets that similar pairs connect."""
     spark = docs.sparkSession
     bits = max(5, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     dealt = _dealt_shingles(docs, words, bits)
@@ -241,8 +240,15 @@ def similar_sets(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFram
     others = meeting.join(groups, "token").where("root != main")
     once = (F.col("b.root") == F.col("a.main")) | (F.col("a.node") < F.col("b.node"))
     pairs = others.alias("a").join(meeting.alias("b"), "token").where(apart & once & _may_link(percent))
-    pairs = pairs.select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v")).distinct()
-    return links.union(stored(_verified(pairs, nodes, percent), "links"))
+    ends = [F.struct(f"{side}.node", f"{side}.root") for side in "ab"]
+    pairs = pairs.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
+    found = _verified(pairs.select("low", "high", F.col("low.node").alias("u"), F.col("high.node").alias("v")), nodes, percent)
+    bridges = stored(found.select(F.col("low.root").alias("u"), F.col("high.root").alias("v")).distinct(), "bridges")
+
+    # Only components that a late pair joins get a new root. One that has no
+    # row in ``roots`` is a single node, its own root.
+    tops = connected_components(bridges).toDF("root", "top")
+    return roots.join(tops, "root", "full").select(F.coalesce("node", "root").alias("node"), F.coalesce("top", "root").alias("root"))
 
 
 def ngram_components(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -259,7 +265,7 @@ def ngram_components(docs: DataFrame, percent: int = 80, words: int = 5) -> Data
     that repeat a ``doc_id`` are documents of their own.
     """
     sets = stored(shingle_sets(docs, words), "sets")
-    roots = connected_components(similar_sets(docs, percent, words))
+    roots = similar_sets(docs, percent, words)
     least = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("component_id"))
     rooted = least.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     tops = rooted.groupBy("root").agg(F.min("component_id").alias("component_id"))
