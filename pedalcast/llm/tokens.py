@@ -25,7 +25,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from pedalcast.llm.words import UNSPACED, Words, find_words, mix, slices
 
 #: Words that a worker remembers before it starts anew.
-KNOWN_WORDS = 4_000_000
+KNOWN_WORDS = 1_000_000
 
 #: The split pattern of byte-level BPE.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -70,7 +70,10 @@ class Words(NamedTuple):
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges whose texts hold about ``most`` bytes together, or one row."""
+    """Row ranges whose texts hold about ``most`` bytes together, or one row.
+
+    Arrow keeps the memory of earlier batches for later ones. A worker outlives
+    its tasks, so that memory goes back to the system after each batch."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     total = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
     first = 0
@@ -78,6 +81,7 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         last = max(first + 1, int(np.searchsorted(total, total[first] + most, "right")) - 1)
         yield first, last
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=2)
