@@ -2,8 +2,8 @@
 
 Jobs write into the shared folder the cluster names in ``spark.checkpoint.dir``
 (read from the session), so outputs and checkpoints survive the loss of any
-executor. Nothing here falls back to a machine-local temporary folder: callers
-that run without that setting (tests, one-off local runs) must set it first.
+executor. A cluster without that setting is refused. Only a session on a single
+machine falls back to that machine's temporary folder.
 """
 
 from __future__ import annotations
