@@ -1,7 +1,8 @@
 """Best-fit packing of tokenized documents into sequences of fixed length.
 
-Documents are tokenized where they lie. Only the pieces' lengths then move on
-to the packers, so a packer places a million pieces at a few dozen bytes each.
+Documents are tokenized where they lie. Their pieces are then spread evenly over
+packers, each with few enough to keep every sequence open until short pieces
+have filled it.
 """
 
 from __future__ import annotations
@@ -10,15 +11,15 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.llm.tables import stored
 from pedalcast.llm.tokens import encode_texts, map_texts
 
-#: Pieces that one packer places.
-PACKER_PIECES = 1_000_000
+#: Pieces that one packer places, on average. With more than ``OPEN_BINS``, the
+#: sequences of long pieces would close before short ones come.
+PACKER_PIECES = 4000
 #: Sequences that a packer holds open.
 OPEN_BINS = 4096
 
@@ -90,32 +91,36 @@ def pack(pieces: DataFrame, capacity: int = 2048, open_bins: int = OPEN_BINS) ->
     """Add ``sequence_id`` and ``offset`` to pieces (``doc_id``, ``piece``,
     ``length`` up to ``capacity``, any other columns).
 
-    Pieces come longest first, which leaves the short ones to fill the gaps.
-    Each packer works alone; only the sequences it leaves part-filled at its
-    end depend on how many packers there are.
+    A hash deals the pieces to packers, so each has the same mix of lengths
+    whatever the size of the table. There they come longest first, which leaves
+    the short ones to fill the gaps. Each packer works alone and leaves about
+    one sequence part-filled.
     """
     kept = stored(pieces, "pieces")
     packers = -(-kept.count() // PACKER_PIECES) or 1
-    order = [F.desc("length"), *(F.asc(name) for name in ("doc_id", "piece", "start", "ids_crc32") if name in kept.columns)]
+    names = [name for name in ("doc_id", "piece", "start", "ids_crc32") if name in kept.columns]
+    dealt = kept.withColumn("_packer", F.pmod(F.xxhash64("length", *names), F.lit(packers)))
 
     def place(batches):
-        first = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 40
-        waiting: list[int] = []
-        lengths = iter(waiting.pop, None)
-        placed = best_fit(lengths, capacity, open_bins)
+        packer = None
         for batch in batches:
-            found = []
-            for length in batch.column("length").to_pylist():
+            bins, offsets = [], []
+            *columns, packers_of = batch.columns
+            for own, length in zip(packers_of.to_pylist(), batch.column("length").to_pylist()):
+                if own != packer:
+                    packer, waiting = own, []
+                    placed = best_fit(iter(waiting.pop, None), capacity, open_bins)
                 waiting.append(length)
-                found.append(next(placed))
-            bins, offsets = zip(*found) if found else ((), ())
+                chosen, offset = next(placed)
+                bins.append((packer << 32) + chosen)
+                offsets.append(offset)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([first + x for x in bins], pa.int64()), pa.array(offsets, pa.int64())],
-                names=[*batch.schema.names, "sequence_id", "offset"],
+                [*columns, pa.array(bins, pa.int64()), pa.array(offsets, pa.int64())],
+                names=[*batch.schema.names[:-1], "sequence_id", "offset"],
             )
 
     schema = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in kept.schema)
-    ordered = kept.coalesce(packers).sortWithinPartitions(*order)
+    ordered = dealt.repartition("_packer").sortWithinPartitions("_packer", F.desc("length"), *names)
     return ordered.mapInArrow(place, f"{schema}, sequence_id bigint, offset bigint")
 
 

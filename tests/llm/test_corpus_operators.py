@@ -165,6 +165,14 @@ def test_packing_keeps_every_token(docs, empty, byte_level):
     assert packing.pack(packing.token_pieces(empty, byte_level)).count() == 0
 
 
+def test_packing_stays_tight_with_many_long_pieces(spark):
+    pieces = spark.range(24_000).selectExpr("id doc_id", "0 piece", "if(id % 2 = 0, 1500L, 548L) length")
+    packed = packing.pack(pieces)
+    sizes = packed.groupBy("sequence_id").sum("length").toPandas()["sum(length)"]
+    assert sizes.sum() == 12_000 * 2048 and sizes.max() <= 2048
+    assert len(sizes) < 1.03 * 12_000
+
+
 def test_best_fit_closes_the_fullest():
     assert list(packing.best_fit([6, 5, 4, 5, 1], 10, 2)) == [(0, 0), (1, 0), (0, 6), (1, 5), (2, 0)]
     bins = [b for b, _ in packing.best_fit([9, 8, 7, 1, 2, 3], 10, 1)]
