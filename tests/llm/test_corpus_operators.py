@@ -219,6 +219,23 @@ def test_secrets_are_found_and_masked(spark):
     assert clean.where("doc_id = 1").first().text == 'say token = "[secret]" and [secret] here'
 
 
+def test_secrets_without_digits_short_or_announced_later(spark):
+    # Made-up credentials and look-alikes.
+    key, digest = "AKIA" + "QZXW" * 4, "9f3b" * 10
+    texts = {
+        f"some words of {key} here": [key],
+        "password = hunter2!x and more": ["hunter2!x"],
+        "PASSWORD=kzwqmbt": ["kzwqmbt"],
+        f"merged in commit {digest} but token = {digest}": [digest],
+        f"merged in commit {digest}": [],
+        "password = required\nAuthor: Josephine\nthe token: economy": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    model = secret_scan.train(secret_scan.example_findings(spark))
+    found = {row.doc_id: row.secrets for row in secret_scan.secrets_by_document(docs, model).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_page_text_on_unseen_pages():
     field = html_text.train(html_text.example_pages())
     right = total = 0
