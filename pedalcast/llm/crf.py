@@ -35,9 +35,9 @@ def marginals(scores: np.ndarray, inside: np.ndarray, links: np.ndarray) -> tupl
         backward[:, t] = np.where(inside[:, t + 1, None], now / now.sum(axis=1, keepdims=True), 1.0)
     both = forward * backward
     both /= both.sum(axis=2, keepdims=True)
-    pairs = forward[:, :-1, :, None] * step * (local * backward)[:, 1:, None, :]
-    pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-    return both * inside[:, :, None], (pairs * inside[:, 1:, None, None]).sum(axis=(0, 1))
+    before, after = forward[:, :-1][inside[:, 1:]], (local * backward)[:, 1:][inside[:, 1:]]
+    total = ((before @ step) * after).sum(axis=1, keepdims=True)
+    return both * inside[:, :, None], step * ((before / total).T @ after)
 
 
 def viterbi(scores: np.ndarray, inside: np.ndarray, links: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcast.llm.crf import Field, fit, marginals
@@ -55,17 +55,27 @@ def _chains(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, np.where(inside, begin[:, None] + np.arange(CHAIN), 0), inside
 
 
-def train(labelled: DataFrame, sample_texts: int = 1500, sample_chars: int = 600) -> tuple[list[str], Field] | None:
-    """Fit the field on labelled texts (``text``, ``lang``).
+def sample(labelled: DataFrame, texts: int = 400, chars: int = 600) -> DataFrame:
+    """Choose ``text, lang`` to learn from: up to ``texts`` different texts of
+    each language, however rare it is, those with the least hashes. Of a longer
+    text it is a window of ``chars`` characters at a hashed place, since many
+    texts share their opening."""
+    rows = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("key"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = rows.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= texts).drop("place")
+    window = F.expr(f"substring(text, cast(1 + pmod(key, greatest(length(text) - {chars}, 0) + 1) as int), {chars})")
+    found = rows.join(F.broadcast(chosen), ["lang", "key"], "left_semi").groupBy("key", "lang").agg(F.min(window).alias("text"))
+    return found.orderBy("key", "lang").select("text", "lang")
 
-    It learns from the first ``sample_chars`` characters of ``sample_texts``
-    texts, those with the least hashes, whatever the size of the table. Every
-    second training chain joins halves of two texts, so the field also learns
-    where a language changes. Returns the languages and the field, or None
-    without labelled words.
+
+def train(labelled: DataFrame) -> tuple[list[str], Field] | None:
+    """Fit the field on a sample of labelled texts (``text``, ``lang``).
+
+    Every second training chain joins halves of two texts, so the field also
+    learns where a language changes. Returns the languages and the field, or
+    None without labelled words.
     """
-    rows = labelled.where("text is not null and lang is not null").select(F.substring("text", 1, sample_chars), "lang")
-    rows = rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(sample_texts).toArrow()
+    rows = sample(labelled).toArrow()
     texts, langs = rows.column(0).combine_chunks(), rows.column(1).to_pylist()
     names = sorted(set(langs))
     words = find_words(texts, ALPHANUMERIC)

@@ -263,6 +263,19 @@ def test_language_and_quality_on_held_out_rows(spark, data_root):
     assert right / total > 0.9
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up texts: one is copied thousands of times, all share a long opening.
+    opening = "Terms of use apply here. " * 40
+    rows = [(opening + "the house and the garden", "en")] * 4000
+    rows += [(opening + f"the {i} houses are near the river and the old garden " * 30, "en") for i in range(2000)]
+    rows += [(opening + "talon puutarha on joen rannalla ja se on vanha " * 30, "fi")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    chosen = language.sample(labelled).toPandas()
+    assert chosen.lang.value_counts().to_dict() == {"en": 400, "fi": 1}
+    assert "puutarha" in chosen.text[chosen.lang == "fi"].item()
+    assert chosen.text.str.contains("river").mean() > 0.7
+
+
 def test_models_without_labels(spark, docs, empty):
     none = language.train(docs.withColumn("lang", docs.node).limit(0))
     assert {row.lang_pred for row in language.identify(docs, none).collect()} == {"und"}
