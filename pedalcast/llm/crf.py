@@ -7,13 +7,17 @@ to one length, and ``inside`` marks their own places.
 
 from __future__ import annotations
 
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 
+#: Scores of chains that are worked on at once while fitting.
+_VALUES = 2_000_000
+
 
 class Field(NamedTuple):
-    """Weights by feature and label (feature 0 is padding), and by pair of labels."""
+    """Weights by feature and label, and by pair of labels."""
 
     weights: np.ndarray
     links: np.ndarray
@@ -55,24 +59,47 @@ def viterbi(scores: np.ndarray, inside: np.ndarray, links: np.ndarray) -> np.nda
     return path
 
 
-def fit(features: np.ndarray, truth: np.ndarray, inside: np.ndarray, size: int, labels: int, rounds: int = 40) -> Field:
+def summed(weights: np.ndarray, items: list[list[int]]) -> np.ndarray:
+    """Scores of items: the sum of the weights of each one's features, of which
+    it has one or more."""
+    if not items:
+        return np.empty((0, weights.shape[1]))
+    flat, sizes = _joined(items)
+    starts = np.cumsum(sizes) - sizes
+    return np.stack([np.add.reduceat(column[flat], starts) for column in weights.T], axis=1)
+
+
+def _joined(items: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, items), np.int64, len(items))
+    return np.fromiter(chain.from_iterable(items), np.int64, int(sizes.sum())), sizes
+
+
+def fit(
+    items: list[list[int]], places: np.ndarray, truth: np.ndarray, inside: np.ndarray, size: int, labels: int, rounds: int = 40
+) -> Field:
     """Maximise the likelihood of labelled chains, with a small penalty on
-    large weights. ``features`` has the features of each place (chain, place,
-    feature), 0 where there are fewer."""
+    large weights. ``items`` are lists of features of any length, and
+    ``places`` has the number of the item at each place of each chain."""
     weights, links = np.zeros((size, labels)), np.zeros((labels, labels))
     seen = [np.full_like(weights, 1e-6), np.full_like(links, 1e-6)]
-    wanted = np.eye(labels)[truth] * inside[:, :, None]
     after = inside[:, 1:]
     pairs = np.zeros((labels, labels))
     np.add.at(pairs, (truth[:, :-1][after], truth[:, 1:][after]), 1)
-    flat, many = features.ravel(), features.shape[2]
-    places = inside.sum()
+    flat, sizes = _joined(items)
+    total_places = inside.sum()
+    step = max(1, _VALUES // (places.shape[1] * labels))
     for _ in range(rounds):
-        both, expected = marginals(weights[features].sum(axis=2), inside, links)
-        error = np.repeat((wanted - both).reshape(-1, labels), many, axis=0)
-        slopes = np.stack([np.bincount(flat, error[:, k], size) for k in range(labels)], axis=1) / places - 1e-6 * weights
-        for value, slope, total in ((weights, slopes, seen[0]), (links, (pairs - expected) / places, seen[1])):
+        scores, errors, expected = summed(weights, items), np.zeros((labels, len(items))), np.zeros_like(links)
+        for first in range(0, len(places), step):
+            some = slice(first, first + step)
+            both, follow = marginals(scores[places[some]], inside[some], links)
+            expected += follow
+            for k in range(labels):
+                error = ((truth[some] == k) & inside[some]) - both[:, :, k]
+                errors[k] += np.bincount(places[some].ravel(), error.ravel(), len(items))
+        slopes = np.stack([np.bincount(flat, np.repeat(error, sizes), size) for error in errors], axis=1)
+        slopes = slopes / total_places - 1e-6 * weights
+        for value, slope, total in ((weights, slopes, seen[0]), (links, (pairs - expected) / total_places, seen[1])):
             total += slope**2
             value += 0.5 * slope / np.sqrt(total)
-        weights[0] = 0
     return Field(weights, links)

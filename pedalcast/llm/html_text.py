@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pedalcast.llm.crf import Field, fit, viterbi
+from pedalcast.llm.crf import Field, fit, summed, viterbi
 from pedalcast.llm.words import slices
 
-#: Features of a block, and the table that their hashes share.
-BLOCK_FEATURES, TABLE = 40, 1 << 14
+#: Table that the hashes of features share.
+TABLE = 1 << 14
 
 #: Tags whose content is never text.
 _SILENT = "script|style|head|noscript|template|svg|iframe|select|textarea|button"
@@ -54,7 +54,7 @@ class Block(NamedTuple):
 
 
 def _feature(name: str) -> int:
-    return zlib.crc32(name.encode()) % (TABLE - 1) + 1
+    return zlib.crc32(name.encode()) % TABLE
 
 
 def blocks(page: str) -> list[Block]:
@@ -71,7 +71,7 @@ def blocks(page: str) -> list[Block]:
             own_tag = next((tag for tag, _ in reversed(open_tags) if tag not in _INLINE), "")
             look = ["any", f"own {own_tag}", f"size {min(len(own).bit_length(), 10)}", f"linked {links * 40 > len(own)}"]
             look += [sign for sign, rule in _SIGNS.items() if rule.search(own)]
-            found.append(Block(own, [_feature(x) for x in (look + names)[:BLOCK_FEATURES]]))
+            found.append(Block(own, [_feature(x) for x in look + names]))
         text.clear()
         links = 0
 
@@ -175,13 +175,12 @@ def example_pages(count: int = 600, seed: int = 3) -> list[tuple[str, list[bool]
 
 
 def _padded(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
-    """Features and own places of some pages' chains."""
+    """The number of each page's blocks among all, and which places are its own."""
     length = max(1, *map(len, pages))
-    features = np.zeros((len(pages), length, BLOCK_FEATURES), np.int64)
-    for page, own in enumerate(pages):
-        for place, block in enumerate(own):
-            features[page, place, : len(block.features)] = block.features
-    return features, np.arange(length) < np.array([len(own) for own in pages])[:, None]
+    inside = np.arange(length) < np.array([len(own) for own in pages])[:, None]
+    places = np.zeros(inside.shape, np.int64)
+    places[inside] = np.arange(inside.sum())
+    return places, inside
 
 
 def train(pages: list[tuple[str, list[bool]]]) -> Field:
@@ -189,10 +188,10 @@ def train(pages: list[tuple[str, list[bool]]]) -> Field:
     found = [blocks(page) for page, _ in pages]
     if [len(own) for own in found] != [len(labels) for _, labels in pages]:
         raise ValueError("each block of a page needs a label")
-    features, inside = _padded(found)
+    places, inside = _padded(found)
     truth = np.zeros(inside.shape, np.int64)
     truth[inside] = [label for _, labels in pages for label in labels]
-    return fit(features, truth, inside, TABLE, 2, rounds=60)
+    return fit([block.features for own in found for block in own], places, truth, inside, TABLE, 2, rounds=60)
 
 
 def main_texts(field: Field, pages: list[str | None]) -> list[str]:
@@ -204,8 +203,9 @@ def main_texts(field: Field, pages: list[str | None]) -> list[str]:
         # Pages of similar length are decoded together; a very long one alone.
         some = order[:: -1][: max(1, 20_000 // len(found[order[-1]]))]
         del order[-len(some) :]
-        features, inside = _padded([found[i] for i in some])
-        labels = viterbi(field.weights[features].sum(axis=2), inside, field.links)
+        places, inside = _padded([found[i] for i in some])
+        scores = summed(field.weights, [block.features for i in some for block in found[i]])
+        labels = viterbi(scores[places], inside, field.links)
         for i, own in zip(some, labels):
             out[i] = "\n\n".join(block.text for block, label in zip(found[i], own) if label)
     return out

@@ -3,7 +3,8 @@
 Each word's affixes, letter n-grams and the word itself vote for languages;
 learned transitions make neighbours agree unless a text really switches.
 Forward-backward gives every word a probability per language, and a text has
-the language that its words have on average.
+the language that its words have on average. A very long word, such as a
+sentence in a script without spaces, is read whole and counts as several.
 """
 
 from __future__ import annotations
@@ -15,25 +16,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalcast.llm.crf import Field, fit, marginals
+from pedalcast.llm.crf import Field, fit, marginals, summed
 from pedalcast.llm.tokens import map_texts
 from pedalcast.llm.words import ALPHANUMERIC, Words, find_words
 
-#: Features of a word, and the table that their hashes share.
-WORD_FEATURES, TABLE = 16, 1 << 16
+#: Table that the hashes of features share.
+TABLE = 1 << 16
+#: Letters of a word that count once. Scripts without spaces have whole sentences
+#: as one word, which counts for as many words as it is likely to hold.
+WORD_LETTERS = 12
 #: Words of a chain; a longer text is several chains.
 CHAIN = 64
 
 
 def word_features(word: str) -> list[int]:
-    """Hashed features: the word, its affixes of up to three letters and its
-    letter triples, as far as there is room."""
+    """Hashed features: the word, its affixes of up to three letters and all
+    its letter triples."""
     word = word.lower()
     edged = f"<{word}>"
     names = ["=" + word, *("^" + word[:n] for n in (1, 2, 3)), *("$" + word[-n:] for n in (1, 2, 3))]
-    names += [edged[i : i + 3] for i in range(min(len(edged) - 2, WORD_FEATURES - len(names)))]
-    found = [zlib.crc32(name.encode()) % (TABLE - 1) + 1 for name in names]
-    return found + [0] * (WORD_FEATURES - len(found))
+    names += [edged[i : i + 3] for i in range(len(edged) - 2)]
+    return [zlib.crc32(name.encode()) % TABLE for name in names]
 
 
 def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -82,39 +85,39 @@ def train(labelled: DataFrame) -> tuple[list[str], Field] | None:
     if not len(words.hashes):
         return None
     _, place, distinct = _distinct(words)
-    table = np.array([word_features(word) for word in distinct])
     text, at, inside = _chains(np.diff(words.bounds))
     truth = np.repeat(np.array([names.index(x) for x in langs])[text][:, None], CHAIN, axis=1)
-    features = table[place][at] * inside[:, :, None]
+    places = place[at]
     order = np.random.default_rng(1).permutation(len(text))
     half = len(order) // 2
     mixed, other = order[: half // 2], order[half // 2 : 2 * (half // 2)]
-    for part in (features, truth, inside):
+    for part in (places, truth, inside):
         part[mixed, CHAIN // 2 :] = part[other, : CHAIN // 2]
     inside[mixed] &= np.cumprod(inside[mixed], axis=1).astype(bool)
-    return names, fit(features * inside[:, :, None], truth, inside, TABLE, len(names))
+    return names, fit([word_features(word) for word in distinct], places, truth, inside, TABLE, len(names))
 
 
 class _Scores:
     """Scores of the words that a worker has met."""
 
     def __init__(self, weights: np.ndarray):
-        self.weights, self.keys, self.rows = weights, np.empty(0, np.uint64), np.empty((0, weights.shape[1] + 1), np.float32)
+        self.weights, self.keys, self.rows = weights, np.empty(0, np.uint64), np.empty((0, weights.shape[1] + 2), np.float32)
 
     def of(self, words: Words) -> np.ndarray:
         keys, place, texts = _distinct(words)
         new = ~np.isin(keys, self.keys)
         if new.any():
             fresh = [text for text, unknown in zip(texts, new.tolist()) if unknown]
-            scores = self.weights[np.array([word_features(word) for word in fresh])].sum(axis=1)
+            scores = summed(self.weights, [word_features(word) for word in fresh])
             letters = np.array([any(map(str.isalpha, word)) for word in fresh])
+            shares = np.array([-(-len(word) // WORD_LETTERS) for word in fresh])
             known = (self.keys, self.rows) if len(self.keys) < 2_000_000 else (keys[:0], self.rows[:0])
             if len(known[0]) < len(self.keys):  # start anew, with all words of this batch
                 self.keys, self.rows = known
                 return self.of(words)
             order = np.argsort(np.concatenate((self.keys, keys[new])), kind="stable")
             self.keys = np.concatenate((self.keys, keys[new]))[order]
-            self.rows = np.concatenate((self.rows, np.column_stack((scores, letters)).astype(np.float32)))[order]
+            self.rows = np.concatenate((self.rows, np.column_stack((scores, shares, letters)).astype(np.float32)))[order]
         return self.rows[np.searchsorted(self.keys, keys)][place]
 
 
@@ -122,7 +125,8 @@ def identify(docs: DataFrame, model: tuple[list[str], Field] | None) -> DataFram
     """Return ``doc_id, lang_pred, score, shares`` per row of ``docs``
     (``doc_id``, ``text``; others are ignored).
 
-    ``shares`` is the mean probability of each language over all words,
+    ``shares`` is the mean probability of each language over all words, where
+    a word counts once per started ``WORD_LETTERS`` characters,
     ``score`` the largest. A null text, one without a letter, and any text if
     there is no model have ``und`` and 0.
     """
@@ -135,14 +139,16 @@ def identify(docs: DataFrame, model: tuple[list[str], Field] | None) -> DataFram
             kept.append(_Scores(shipped.value.weights))
         words = find_words(texts, ALPHANUMERIC)
         counts = np.diff(words.bounds)
-        sums, letters = np.zeros((len(texts), len(names) or 1)), np.zeros(len(texts))
+        sums, letters, total = np.zeros((len(texts), len(names) or 1)), np.zeros(len(texts)), np.zeros(len(texts))
         if len(words.hashes):
             rows = kept[0].of(words)
             text, at, inside = _chains(counts)
-            both, _ = marginals(rows[at][:, :, :-1].astype(float), inside, shipped.value.links)
-            np.add.at(sums, text, both.sum(axis=1))
-            letters += np.bincount(np.repeat(np.arange(len(texts)), counts), rows[:, -1], len(texts))
-        shares = sums / np.maximum(counts, 1)[:, None]
+            both, _ = marginals(rows[at][:, :, :-2].astype(float), inside, shipped.value.links)
+            np.add.at(sums, text, (both * rows[at][:, :, -2:-1]).sum(axis=1))
+            own = np.repeat(np.arange(len(texts)), counts)
+            letters += np.bincount(own, rows[:, -1], len(texts))
+            total += np.bincount(own, rows[:, -2], len(texts))
+        shares = sums / np.maximum(total, 1)[:, None]
         known = (letters > 0) & bool(names)
         best = shares.argmax(axis=1)
         langs = [names[k] if sure else "und" for k, sure in zip(best, known)]

@@ -276,6 +276,19 @@ def test_rare_languages_are_learned(spark):
     assert chosen.text.str.contains("river").mean() > 0.7
 
 
+def test_long_words_are_read_whole(spark):
+    # Made-up sentences without spaces: only their middles tell the languages apart.
+    rng = random.Random(2)
+    middle = lambda letters: "一二三四五六七八九十" + "".join(rng.choices(letters, k=40)) + "千万年"
+    rows = [(i, "。".join(middle(x) for _ in range(4)), lang) for i in range(60) for lang, x in (("ja", "のはをがにで"), ("zh", "的是在了不和"))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    model = language.train(docs.where("doc_id < 40"))
+    found = language.identify(docs.where("doc_id >= 40 and lang = 'ja'"), model)
+    assert {row.lang_pred for row in found.collect()} == {"ja"}
+    mixed = spark.createDataFrame([(1, middle("的是在了不和") + " のは のは")], "doc_id int, text string")
+    assert language.identify(mixed, model).first().lang_pred == "zh"
+
+
 def test_models_without_labels(spark, docs, empty):
     none = language.train(docs.withColumn("lang", docs.node).limit(0))
     assert {row.lang_pred for row in language.identify(docs, none).collect()} == {"und"}
