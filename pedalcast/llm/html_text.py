@@ -23,8 +23,11 @@ from pedalcast.llm.words import slices
 #: Table that the hashes of features share.
 TABLE = 1 << 14
 
-#: Tags whose content is never text.
-_SILENT = "script|style|head|noscript|template|svg|iframe|select|textarea|button"
+#: Tags whose content is never markup or text; without an end tag it is the rest.
+_RAW = "script|style|iframe|textarea"
+#: Tags whose content is not text of the page. Without an end tag they count as
+#: empty, as does ``<svg/>``.
+_SILENT = "noscript|template|select|button|svg(?![^>]*/>)"
 #: Tags that belong to the text around them; all others end a block.
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup"
@@ -36,7 +39,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _REPEATED = frozenset("p li dt dd tr td th option".split())
 
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<({_SILENT})\b[^>]*>.*?</\2\s*>"
+    r"|<title\b[^>]*>.*?(?:</title\s*>|(?=</head\s*>|<body\b)|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -79,23 +84,23 @@ def blocks(page: str) -> list[Block]:
     for markup in _MARKUP.finditer(page):
         text.append(page[at : markup.start()])
         at = markup.end()
-        tag = (markup[3] or "").lower()
+        tag = (markup[4] or "").lower()
         if not tag:
             continue
         if tag not in _INLINE:
             end()
         elif tag == "br":
             text.append(" ")
-        if markup[2]:
+        if markup[3]:
             if any(x == tag for x, _ in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
-        elif tag not in _VOID:
+        elif tag not in _VOID and tag != "head":  # a head may lack its end tag, and has no text
             if tag in _REPEATED and open_tags and any(x == tag for x, _ in open_tags[-3:]):
                 while open_tags.pop()[0] != tag:
                     pass
             links += tag == "a"
-            named = " ".join("".join(x) for x in _NAMES.findall(markup[4])).lower() if "=" in markup[4] else ""
+            named = " ".join("".join(x) for x in _NAMES.findall(markup[5])).lower() if "=" in markup[5] else ""
             open_tags.append((tag, [f"in {tag}", *(f"named {x}" for x in _PARTS.findall(named))] if tag not in _INLINE else []))
     text.append(page[at:])
     end()

@@ -249,6 +249,18 @@ def test_page_text_on_unseen_pages():
     assert html_text.main_texts(field, [page, None, ""]) == ["A & b\n\nSome long text.\n\nMore text.", "", ""]
 
 
+def test_pages_with_omitted_end_tags_and_many_names():
+    field = html_text.train(html_text.example_pages())
+    text = "<article><h1>A title</h1><p>Some long text of the page.</p><p>More text.</p></article>"
+    head = "<html><head><title>No text</title><meta charset=utf-8><script>'<p>no'</script>"
+    want = "A title\n\nSome long text of the page.\n\nMore text."
+    pages = [f"{head}<body>{text}", f"{head}{text}", f"<svg/>{text}", f"<svg viewBox='0 0 1 1'/>{text}<svg><text>no</text></svg>", f"<button>{text}"]
+    assert html_text.main_texts(field, pages) == [want] * len(pages)
+    names = " ".join(f"{a}{b}" for a in "qwxz" for b in "abcdefghijklmnop")
+    own = html_text.blocks(f'<footer class="comments"><div class="{names}"><p>Some text.</p></div></footer>')[0]
+    assert {html_text._feature("in footer"), html_text._feature("named comments")} <= set(own.features)
+
+
 def test_language_and_quality_on_held_out_rows(spark, data_root):
     folder = f"{data_root}/sf0.01"
     from pedalcast.llm import jobs
