@@ -49,8 +49,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place all tokens in sequences of 2048."""
-    return packing.pack(packing.token_pieces(docs, read_tokenizer("byte_bpe_50k.json")))
+    """Place all tokens in sequences of 2048; each piece has its ids beside its place."""
+    return packing.pack(packing.token_pieces(docs, read_tokenizer("byte_bpe_50k.json"), keep_ids=True))
 
 
 STAGES = [
@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; returns the placed pieces."""
+    """Apply all stages to the documents of a folder; returns the placed pieces with their token ids."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))

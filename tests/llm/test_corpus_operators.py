@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pedalcast.llm import (
     components,
     html_text,
@@ -165,6 +166,14 @@ def test_packing_keeps_every_token(docs, empty, byte_level):
     assert packing.pack(packing.token_pieces(empty, byte_level)).count() == 0
 
 
+def test_packed_sequences_hold_their_ids(spark, docs, byte_level):
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    joined = packing.sequences(packed).toPandas()
+    want = encode_texts(byte_level, pa.array([row.text for row in docs.collect()]))
+    assert joined.ids.map(len).sum() == sum(len(x) + 4 for x in want)
+    assert (packed.toPandas().ids.map(zlib.crc32) == packed.toPandas().ids_crc32).all()
+
+
 def test_packing_stays_tight_with_many_long_pieces(spark):
     pieces = spark.range(24_000).selectExpr("id doc_id", "0 piece", "if(id % 2 = 0, 1500L, 548L) length")
     packed = packing.pack(pieces)
