@@ -1,41 +1,77 @@
 """Exact token counts at every prefix of a text.
 
-The count at a prefix that ends with a word is the count at the prefix before
-that word plus the word's own tokens, so one pass over a text fills the table
-for all of them. A prefix that ends inside a word adds the tokens of that part
-of the word alone. Truncation and budget questions read the table and never
-encode the text again.
+A tokenizer splits a text into white space, letters, digits and signs before it
+merges anything. The count at a prefix that ends with such a piece is the count
+before the piece plus its own tokens, so one pass over a text fills the table
+for all of them, with or without spaces. A prefix that ends inside a piece adds
+the tokens of that part alone. Truncation and budget questions read the table
+and never encode the text again.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pedalcast.llm.tokens import map_texts, word_encoder
+from pedalcast.llm.tokens import WordEncoder, map_texts, word_encoder
+
+
+def _inner_ends(encoder: WordEncoder, word: str) -> tuple[list[int], list[int]]:
+    """Bytes where the pieces inside a word end, and the tokens up to there.
+    The end of the word itself is left out, and so is a piece before an added
+    token, as it would run on into a part of that token."""
+    found = encoder.tokenizer.encode(word, add_special_tokens=False)
+    owners, tokens, offsets = found.word_ids, found.tokens, found.offsets
+    cuts = [i for i in range(1, len(owners)) if owners[i] != owners[i - 1] and tokens[i] not in encoder.special]
+    raw = np.frombuffer(word.encode(), np.uint8)
+    begins = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
+    return begins[[offsets[i - 1][1] for i in cuts]].tolist() if cuts else [], cuts
+
+
+#: Short words come again in later texts.
+_known_ends = lru_cache(maxsize=300_000)(_inner_ends)
 
 
 def prefix_counts(source: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The table of each text: byte where each word ends, and the tokens up to
+    """The table of each text: byte where each piece ends, and the tokens up to
     there. Text ``i`` has the entries ``bounds[i]`` to ``bounds[i + 1]``, the
     third result. ``source`` is the JSON of a tokenizer that drops white space."""
     encoder = word_encoder(source)
     if encoder.keeps_space:
         raise ValueError("prefix counts need a tokenizer that drops white space")
-    ids, before, ends, words = encoder.encode(texts)
-    counts = np.diff(words.bounds)
-    return words.spans[1] - np.repeat(words.offsets[:-1], counts), ends - np.repeat(before[:-1], counts), words.bounds
+    _, before, after, words = encoder.encode(texts)
+    own = np.diff(after, prepend=0)
+    _, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
+    raw, (begin, end) = words.data.tobytes(), words.spans
+    ends, counts, sizes = [], [], []
+    for low, high, tokens in zip(begin[first].tolist(), end[first].tolist(), own[first].tolist()):
+        word = raw[low:high].decode() if tokens > 1 else ""
+        find = _known_ends if len(word) < 40 else _inner_ends
+        inner = find(encoder, word) if word and not word.isalpha() else ([], [])
+        ends += [*inner[0], high - low]
+        counts += [*inner[1], tokens]
+        sizes.append(len(inner[0]) + 1)
+    sizes = np.array(sizes, np.int64)
+    starts, sizes = (np.cumsum(sizes) - sizes)[place], sizes[place]
+    total = np.concatenate(([0], np.cumsum(sizes)))
+    entries = np.repeat(starts - total[:-1], sizes) + np.arange(total[-1])
+    bounds = total[words.bounds]
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    places = np.repeat(begin, sizes) + np.array(ends, np.int64)[entries] - words.offsets[text]
+    return places, np.repeat(after - own, sizes) + np.array(counts, np.int64)[entries] - before[text], bounds
 
 
 def tokens_at(source: str, text: str, ends: np.ndarray, counts: np.ndarray, length: int) -> int:
     """Tokens of ``text[:length]``, from the text's table."""
-    whole = int(np.searchsorted(ends, len(text[:length].encode()), "right"))
-    begin = text.rfind(" ", 0, length) + 1
-    known = int(counts[whole - 1]) if whole else 0
-    inside = length > begin and (not whole or ends[whole - 1] < len(text[:length].encode()))
-    return known + (len(word_encoder(source).encode_one(text[begin:length])) if inside else 0)
+    prefix = text[:length].encode()
+    whole = int(np.searchsorted(ends, len(prefix), "right"))
+    known, done = (int(counts[whole - 1]), int(ends[whole - 1])) if whole else (0, 0)
+    rest = prefix[done:].decode()
+    return known + (len(word_encoder(source).encode_one(rest)) if rest.strip() else 0)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, budget: int = 2048, keep_prefixes: bool = False) -> DataFrame:
@@ -44,7 +80,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, budget: int = 2048, keep_prefi
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.
     ``tokenizer`` is the JSON of a tokenizer that drops white space. Returns
     per document ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens``, ``fit_bytes``
-    (end of the last whole word within ``budget`` tokens) and, with
+    (end of the last whole piece within ``budget`` tokens) and, with
     ``keep_prefixes``, the table of prefix counts as ``word_ends`` and
     ``prefix_tokens``. A null text counts as empty: 0 tokens.
     """

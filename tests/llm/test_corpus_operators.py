@@ -215,6 +215,22 @@ def test_prefix_counts(docs, texts):
             assert token_counts.tokens_at(source, text, ends[low:high], counts[low:high], length) == count(text[:length])
 
 
+def test_prefix_counts_inside_text_without_spaces(spark):
+    source = read_tokenizer("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_str(source)
+    count = lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+    some = ["one\ntwo,three;x=12", "日本語。中国語、don't", "ab,<|endoftext|>c", "e\u0301a.É"]
+    ends, counts, bounds = token_counts.prefix_counts(source, pa.array(some))
+    for text, low, high in zip(some, bounds, bounds[1:]):
+        assert high - low > 2
+        for length in range(len(text) + 1):
+            assert token_counts.tokens_at(source, text, ends[low:high], counts[low:high], length) == count(text[:length])
+    text = "日本語。\n" * 2000
+    row = token_counts.count_tokens(spark.createDataFrame([(1, text)], "doc_id int, text string"), source).first()
+    kept = text.encode()[: row.fit_bytes].decode()
+    assert 2040 < count(kept) <= 2048 < row.n_tokens
+
+
 def test_secrets_are_found_and_masked(spark):
     # Made-up credentials and look-alikes.
     key, digest = "AKIA" + "Q7Z2" * 4, "9f3b" * 10
