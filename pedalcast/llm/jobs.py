@@ -8,18 +8,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalcast.llm import (
+    collocations,
     html_text,
     language,
+    mixing,
     ngram_join,
     packing,
     phrase_index,
     quality_model,
     quality_rules,
     secret_scan,
+    spelling,
     token_codes,
     token_counts,
 )
@@ -102,3 +105,39 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(read_table(spark, folder, "pages"), html_text.train(html_text.example_pages()))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Lead misspelt words of all documents to their usual spelling.
+
+    A letter is taken out of one in 31 words, chosen by document and word, so
+    that even clean texts hold known misspellings by which to judge the result.
+    """
+    runs = spelling.letter_runs(read_table(spark, folder, "documents"), 7)
+    chance = F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), "run"))
+    at = (F.col("chance") % F.length("run")).cast("int")
+    shortened = F.concat(F.substr("run", F.lit(1), at), F.substr("run", at + 2))
+    words = runs.withColumn("chance", chance).select(F.when(F.col("chance") % 31 == 0, shortened).otherwise(F.col("run")).alias("word"))
+    return spelling.spelling_groups(spelling.count_words(words, 7, 2)).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of all sources takes of each document.
+
+    In the order of their names, sources weigh 3, 1, 2 and so on. The mix has
+    half as many words again as the documents, and none is used over twice.
+    """
+    streams = stored(mixing.word_streams(read_table(spark, folder, "documents")), "streams")
+    sizes = streams.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
+    # One row per source stands in the window.
+    order = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weight = F.element_at(F.array(*map(F.lit, (3, 1, 2))), (order - 1) % 3 + 1)
+    sources = stored(mixing.fill_targets(stored(sizes.withColumn("weight", weight), "weights")), "targets")
+    taken = mixing.mix_sources(streams, sources).groupBy("row").agg(F.sum("length").alias("taken"))
+    found = streams.join(taken, "row", "left").join(sources.select("key", "source_size", "target"), "key")
+    return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest phrases of each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))

@@ -53,6 +53,10 @@ def _rule(separators: list[int], fold: bool = True) -> WordRule:
 SPACED = _rule([0x20, *range(0x09, 0x0E)])
 #: Runs of ASCII letters and digits and of anything beyond ASCII; A-Z count as a-z.
 ALPHANUMERIC = _rule([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
+#: Punctuation and line ends, which part phrases.
+PHRASE_ENDS = (*b".,;:!?", *range(0x0A, 0x0E))
+#: Words between spaces, tabs and the ends of phrases; A-Z count as a-z.
+PHRASED = _rule([0x20, 0x09, *PHRASE_ENDS])
 #: What stands between spaces, with its case.
 UNSPACED = _rule([0x20], fold=False)
 
