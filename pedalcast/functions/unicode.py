@@ -32,3 +32,12 @@ def fold_names(column):
         return names.map(lambda n: None if n is None else unicodedata.normalize("NFC", n).strip().lower())
 
     return F.pandas_udf(fold_batch, StringType()).asNondeterministic()(column)
+
+
+def compose_names(column):
+    """Unicode NFC without surrounding white space, case kept; see ``fold_names``."""
+
+    def compose_batch(names: pd.Series) -> pd.Series:
+        return names.map(lambda n: None if n is None else unicodedata.normalize("NFC", n).strip())
+
+    return F.pandas_udf(compose_batch, StringType()).asNondeterministic()(column)

@@ -28,6 +28,16 @@ def hour_facts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "hour_facts")
 
 
+def station_docks(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded dock counts of stations."""
+    return read_table(spark, folder, "station_docks")
+
+
+def weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of the city's weather sensors."""
+    return read_table(spark, folder, "weather")
+
+
 def dataset_tag(folder: str) -> str:
     """A short, stable name for an input folder, used to keep the outputs of
     different inputs apart."""

@@ -3,18 +3,25 @@ report on quality, sample and build the hourly fact table."""
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.operators import cleaning, facts, integration, quality, sampling
+from pedalcast.operators import cleaning, corrections, facts, integration, quality, sampling
 from pedalcast.plans.common import job_output, report, ride_fixes, rides
 from pedalcast.schemas import DELIVERY_COLUMNS, RIDE_COLUMNS
-from pedalcast.sources import write_table
+from pedalcast.sources import publish_table, read_latest, write_table
+from pedalcast.sources.csv import DIALECT, write_csv
 
 STUDY_START = quality.STUDY_START
 STUDY_END = quality.STUDY_END
 SAMPLE_FRACTION = 0.30
 SAMPLE_SEED = 42
+#: Name under which the fact file is published.
+FACT_FILE = "transformedData.csv"
 
 
 class ReconciliationError(RuntimeError):
@@ -30,7 +37,7 @@ def integrate_ride_batches(spark: SparkSession, folder: str) -> DataFrame:
     run.
     """
     delivered = rides(spark, folder).select(*RIDE_COLUMNS, "source_file")
-    integrated = write_table(delivered, job_output(spark, folder, "integrated_rides"))
+    integrated = publish_table(delivered, job_output(spark, folder, "integrated_rides"))
     reconciled = integration.reconcile_counts(integration.batch_counts(delivered), integrated)
     rows = report("integrate_ride_batches", reconciled)
     if any(r["difference"] != 0 for r in rows):
@@ -45,7 +52,7 @@ def integrate_ride_files(spark: SparkSession, paths, out: str) -> DataFrame:
     from pedalcast.sources import read_rides_csv
 
     delivered = read_rides_csv(spark, paths).select(*RIDE_COLUMNS, "source_file")
-    integrated = write_table(delivered, out)
+    integrated = publish_table(delivered, out)
     reconciled = integration.reconcile_counts(integration.batch_counts(delivered), integrated)
     rows = reconciled.collect()
     if any(r["difference"] != 0 for r in rows):
@@ -63,7 +70,7 @@ def clean_rides(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = rides(spark, folder)
     unique = write_table(cleaning.deduplicated_rides(raw), job_output(spark, folder, "clean_rides_unique"))
-    clean = write_table(cleaning.clean_deduplicated(unique), job_output(spark, folder, "clean_rides"))
+    clean = publish_table(cleaning.clean_deduplicated(unique), job_output(spark, folder, "clean_rides"))
     report("ride_null_report", quality.ride_null_report(raw, clean))
     report("timestamp_parse_failures", quality.parse_failures_after_dedup(unique))
     return clean
@@ -78,21 +85,38 @@ def clean_rides_strict(spark: SparkSession, folder: str) -> DataFrame:
     raw = rides(spark, folder)
     unique = write_table(cleaning.deduplicated_strict(raw), job_output(spark, folder, "clean_rides_strict_unique"))
     report("strict_stage_counts", cleaning.strict_stage_counts(unique, raw.count()))
-    return write_table(cleaning.clean_deduplicated_strict(unique), job_output(spark, folder, "clean_rides_strict"))
+    return publish_table(cleaning.clean_deduplicated_strict(unique), job_output(spark, folder, "clean_rides_strict"))
 
 
 def quarantine_bad_rides(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered row the main cleaner removes, with the first reason,
     written beside the cleaned table."""
     out = quality.quarantine_rides(rides(spark, folder))
-    return write_table(out, job_output(spark, folder, "quarantine_rides"))
+    return publish_table(out, job_output(spark, folder, "quarantine_rides"))
 
 
 def upsert_ride_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """Merge re-delivered corrections so each ride_id holds its most recent
     version; writes the merged table (rerunning leaves it unchanged)."""
     merged = integration.upsert_ride_fixes(rides(spark, folder), ride_fixes(spark, folder))
-    return write_table(merged, job_output(spark, folder, "rides_merged"))
+    return publish_table(merged, job_output(spark, folder, "rides_merged"))
+
+
+def republish_corrected_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry corrections through to the published facts; returns and writes the
+    facts that they change.
+
+    Both versions of the facts are written first and the comparison reads those
+    tables. The published facts are replaced last, from the inputs alone, so a
+    run that was stopped can be started again.
+    """
+    delivered, fixes = rides(spark, folder), ride_fixes(spark, folder)
+    merged = publish_table(integration.upsert_ride_fixes(delivered, fixes), job_output(spark, folder, "rides_merged"))
+    old = write_table(corrections.exact_facts(integration.latest_version(delivered)), job_output(spark, folder, "facts_before_fixes"))
+    new = write_table(corrections.exact_facts(merged), job_output(spark, folder, "facts_after_fixes"))
+    changes = publish_table(corrections.fact_changes(old, new), job_output(spark, folder, "fact_changes"))
+    publish_table(facts.project_facts(facts.index_categories(new)), job_output(spark, folder, "hourly_facts"))
+    return changes
 
 
 def cleaning_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,16 +180,16 @@ def ride_month_distribution(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _build(spark: SparkSession, folder: str, fraction, name: str) -> DataFrame:
-    """Clean, reduce, materialise the reduction, index and publish facts.
+def _build(raw: DataFrame, out: Callable[[str], str], fraction, name: str) -> DataFrame:
+    """Clean, reduce, materialise the reduction, index and publish facts;
+    ``out`` gives the path of an output.
 
     The raw rides are deduplicated once and that table is written; the
     stage counts and the cleaned rides are both drawn from it, so the
     delivered rows are scanned and shuffled by ride_id a single time.
     """
-    raw = rides(spark, folder)
     unique = write_table(
-        cleaning.deduplicated_rides(raw, count_as="_copies"), job_output(spark, folder, f"{name}_unique")
+        cleaning.deduplicated_rides(raw, count_as="_copies"), out(f"{name}_unique")
     )
     total_input = raw.select(F.count(F.lit(1))).scalar()
     clean = cleaning.clean_deduplicated(unique)
@@ -177,8 +201,8 @@ def _build(spark: SparkSession, folder: str, fraction, name: str) -> DataFrame:
             period.groupBy("year_month").agg(F.count(F.lit(1)).alias("rides"), F.count_if(kept).alias("sampled")),
         )
     reduced = facts.hourly_reduction(clean, STUDY_START, STUDY_END, fraction, SAMPLE_SEED)
-    reduced = write_table(reduced, job_output(spark, folder, f"{name}_reduced"))
-    published = write_table(facts.project_facts(facts.index_categories(reduced)), job_output(spark, folder, name))
+    reduced = write_table(reduced, out(f"{name}_reduced"))
+    published = publish_table(facts.project_facts(facts.index_categories(reduced)), out(name))
     report(
         f"{name}_stage_counts",
         quality.stage_counts_after_dedup(unique, total_input, STUDY_START, STUDY_END, facts=published),
@@ -188,12 +212,32 @@ def _build(spark: SparkSession, folder: str, fraction, name: str) -> DataFrame:
 
 def build_hourly_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Whole preparation without sampling, publishing the fact table."""
-    return _build(spark, folder, None, "hourly_facts")
+    return _build(rides(spark, folder), partial(job_output, spark, folder), None, "hourly_facts")
 
 
 def build_sampled_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The preparation on a 30% per-month sample of clean rides, seed 42."""
-    return _build(spark, folder, SAMPLE_FRACTION, "sampled_facts")
+    return _build(rides(spark, folder), partial(job_output, spark, folder), SAMPLE_FRACTION, "sampled_facts")
+
+
+def prepare_facts_from_csv(spark: SparkSession, files, out: str) -> DataFrame:
+    """From delivered CSV files to one published CSV file of hourly facts.
+
+    ``files`` is a path, a glob or a list. The folder ``out`` receives the
+    integrated and the cleaned rides, the facts and ``transformedData.csv``,
+    which a rerun replaces. Returns that file's rows, read back. Fails if
+    batches and integrated table differ in rows or the file was not produced.
+    """
+    def place(name: str) -> str:
+        return posixpath.join(out, name)
+
+    report("integrated_files", integrate_ride_files(spark, files, place("integrated_rides")))
+    delivered = spark.read.parquet(place("integrated_rides"))
+    facts_table = _build(delivered, place, None, "hourly_facts")
+    publish_table(cleaning.clean_deduplicated(read_latest(spark, place("hourly_facts_unique"))), place("clean_rides"))
+    write_csv(facts_table, place(FACT_FILE), single_file=True, replace=True)
+    schema = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in facts_table.schema)
+    return spark.read.options(**DIALECT).option("multiLine", "true").option("mode", "FAILFAST").schema(schema).csv(place(FACT_FILE))
 
 
 __all__ = [
@@ -208,7 +252,9 @@ __all__ = [
     "integrate_ride_files",
     "late_ride_report",
     "native_stratified_sample",
+    "prepare_facts_from_csv",
     "quarantine_bad_rides",
+    "republish_corrected_facts",
     "ride_month_distribution",
     "ride_null_report",
     "rider_type_mode",

@@ -7,9 +7,10 @@ from pedalcast.sources.csv import (
     write_csv,
     write_snapshot,
 )
-from pedalcast.sources.tables import read_latest, read_table, table_path, write_table
+from pedalcast.sources.tables import publish_table, read_latest, read_table, table_path, write_table
 
 __all__ = [
+    "publish_table",
     "read_csv_inferred",
     "read_csv_untyped",
     "read_rides_csv",

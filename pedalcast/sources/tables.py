@@ -38,6 +38,26 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     return df.sparkSession.read.parquet(version)
 
 
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path``, which any Parquet reader can open.
+
+    The rows are written as a version of their own under ``<path>.versions``
+    first. The returned frame reads that version, so it stays valid when a later
+    run replaces the table, and a run that fails before its version is complete
+    leaves the published table as it was. A folder that holds something else
+    than a published table is refused.
+    """
+    versions = f"{path.rstrip('/')}.versions"
+    jvm = df.sparkSession._jvm.org.apache.hadoop.fs
+    target = jvm.Path(path)
+    files = target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
+    if files.exists(target) and not files.exists(jvm.Path(versions)):
+        raise FileExistsError(f"{path} holds no table published before")
+    version = write_table(df, versions)
+    version.write.mode("overwrite").parquet(path)
+    return version
+
+
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
     """Read the newest finished version of a table that ``write_table`` wrote."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "version-*", "_SUCCESS"))
