@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -27,7 +29,7 @@ TABLE = 1 << 14
 _RAW = "script|style|iframe|textarea"
 #: Tags whose content is not text of the page. Without an end tag they count as
 #: empty, as does ``<svg/>``.
-_SILENT = "noscript|template|select|button|svg(?![^>]*/>)"
+_SILENT = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in ("noscript", "template", "select", "button", "svg")}
 #: Tags that belong to the text around them; all others end a block.
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup"
@@ -38,10 +40,13 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 #: Tags that end an open one of the same kind.
 _REPEATED = frozenset("p li dt dd tr td th option".split())
 
+#: A quote only opens a value behind a sign, and no tag goes on over the next one.
+#: Nothing is tried twice, so broken markup takes no longer than sound markup.
+_ATTRIBUTES = r"""(?:[^<>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+"""
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<({_SILENT})\b[^>]*>.*?</\2\s*>"
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<title\b[^>]*>.*?(?:</title\s*>|(?=</head\s*>|<body\b)|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"|<(/?)([a-z][^\s/<>]*+)({_ATTRIBUTES})>|<[!?][^<>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -58,50 +63,83 @@ class Block(NamedTuple):
     features: list[int]
 
 
+@lru_cache(maxsize=1 << 16)
 def _feature(name: str) -> int:
     return zlib.crc32(name.encode()) % TABLE
 
 
+class _OpenTags:
+    """The open elements, with counts of their tags and marks, so that neither a
+    block nor an end tag has to walk through them."""
+
+    def __init__(self):
+        self.all: list[tuple[str, list[str]]] = []
+        self.outer: list[str] = []
+        self.tags, self.marks = Counter(), Counter()
+
+    def push(self, tag: str, marks: list[str]) -> None:
+        self.all.append((tag, marks))
+        self.tags[tag] += 1
+        self.marks.update(marks)
+        if tag not in _INLINE:
+            self.outer.append(tag)
+
+    def close(self, tag: str) -> None:
+        """End the innermost element of this tag and all within it."""
+        while self.tags[tag]:
+            last, marks = self.all.pop()
+            self.tags[last] -= 1
+            for mark in marks:
+                self.marks[mark] -= 1
+                if not self.marks[mark]:
+                    del self.marks[mark]
+            if last not in _INLINE:
+                self.outer.pop()
+            if last == tag:
+                break
+
+
 def blocks(page: str) -> list[Block]:
     """Leaf blocks with text, in page order: white space is one space and
     character references are decoded. Broken markup closes what it can."""
     found, text, links = [], [], 0
-    open_tags: list[tuple[str, list[str]]] = []
+    open_tags = _OpenTags()
 
     def end() -> None:
         nonlocal links
         own = " ".join(unescape("".join(text)).split())
         if own:
-            names = list(dict.fromkeys(x for _, marks in reversed(open_tags) for x in marks))
-            own_tag = next((tag for tag, _ in reversed(open_tags) if tag not in _INLINE), "")
+            own_tag = open_tags.outer[-1] if open_tags.outer else ""
             look = ["any", f"own {own_tag}", f"size {min(len(own).bit_length(), 10)}", f"linked {links * 40 > len(own)}"]
             look += [sign for sign, rule in _SIGNS.items() if rule.search(own)]
-            found.append(Block(own, [_feature(x) for x in look + names]))
+            found.append(Block(own, [_feature(x) for x in (*look, *open_tags.marks)]))
         text.clear()
         links = 0
 
-    at = 0
-    for markup in _MARKUP.finditer(page):
+    at, endless = 0, set()
+    while markup := _MARKUP.search(page, at):
         text.append(page[at : markup.start()])
         at = markup.end()
-        tag = (markup[4] or "").lower()
+        tag = (markup[3] or "").lower()
         if not tag:
             continue
+        if tag in _SILENT and tag not in endless and not markup[2] and not (tag == "svg" and markup[4].endswith("/")):
+            if ends := _SILENT[tag].search(page, at):
+                at = ends.end()
+                continue
+            endless.add(tag)
         if tag not in _INLINE:
             end()
         elif tag == "br":
             text.append(" ")
-        if markup[3]:
-            if any(x == tag for x, _ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
-        elif tag not in _VOID and tag != "head":  # a head may lack its end tag, and has no text
-            if tag in _REPEATED and open_tags and any(x == tag for x, _ in open_tags[-3:]):
-                while open_tags.pop()[0] != tag:
-                    pass
+        if markup[2]:
+            open_tags.close(tag)
+        elif tag not in _VOID and tag not in _SILENT and tag != "head":  # a head may lack its end tag, and has no text
+            if tag in _REPEATED and any(x == tag for x, _ in open_tags.all[-3:]):
+                open_tags.close(tag)
             links += tag == "a"
-            named = " ".join("".join(x) for x in _NAMES.findall(markup[5])).lower() if "=" in markup[5] else ""
-            open_tags.append((tag, [f"in {tag}", *(f"named {x}" for x in _PARTS.findall(named))] if tag not in _INLINE else []))
+            named = " ".join("".join(x) for x in _NAMES.findall(markup[4])).lower() if "=" in markup[4] else ""
+            open_tags.push(tag, [f"in {tag}", *(f"named {x}" for x in _PARTS.findall(named))] if tag not in _INLINE else [])
     text.append(page[at:])
     end()
     return found
@@ -122,7 +160,7 @@ _CLUTTER = {
 }
 
 
-def example_pages(count: int = 600, seed: int = 3) -> list[tuple[str, list[bool]]]:
+def example_pages(count: int = 1200, seed: int = 3) -> list[tuple[str, list[bool]]]:
     """Labelled pages made up by rule: markup, and for each block whether it is
     article text. Words are random letters, so only structure can be learned."""
     rng = np.random.default_rng(seed)
@@ -139,7 +177,16 @@ def example_pages(count: int = 600, seed: int = 3) -> list[tuple[str, list[bool]
         name = pick(["", f' class="{pick(_CLUTTER[tag].split())}"', f' id="{pick(_CLUTTER[tag].split())}"'])
         if tag in ("div", "section", "ul") and not name:
             name = f' class="{pick(_CLUTTER[tag].split())}"'
-        kind, many = int(rng.integers(4)), int(rng.integers(1, 6))
+        kind, many = int(rng.integers(12)), int(rng.integers(1, 6))
+        if kind == 10:
+            # Comments are often articles of their own, with the names of one.
+            name = pick(['id="comments" class="comments-area"', 'class="comments"', 'id="comments"', 'class="post-comments"', 'id="respond"'])
+            inner = "".join(f'<article class="{pick(["comment-body", "comment", "reply"])}"><p>{words(2, 60)}</p></article>' for _ in range(many))
+            return f"<{pick(['div', 'section'])} {name}>{inner}</div></section>", many
+        if kind == 11:
+            cells = "".join(f'<td><a href="#">{words(1, 4)}</a></td>' for _ in range(many))
+            return f"<table><tr>{cells}</tr></table>", many
+        kind %= 4
         if kind == 0 or tag == "ul":
             inner = "".join(f'<li><a href="#">{words(1, 4)}</a></li>' for _ in range(many))
             return f"<{tag}{name}>{inner if tag == 'ul' else f'<ul>{inner}</ul>'}</{tag}>", many
@@ -156,6 +203,8 @@ def example_pages(count: int = 600, seed: int = 3) -> list[tuple[str, list[bool]
             kind = rng.random()
             if kind < 0.07:
                 part, many = clutter()
+                if rng.random() < 0.5:
+                    part, many = f'<footer class="{pick(_ARTICLE_NAMES)}-footer">{words(2, 20)}</footer>', 1
                 out.append(part)
                 labels += [False] * many
             elif kind < 0.2:
