@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcast.llm.tables import free_name
+
 #: Prefixes that providers give to their keys.
 _PREFIXES = "AKIA|ASIA|ghp_|gho_|xox[bp]-|sk_live_|AIza"
 _ISSUED = f"^({_PREFIXES})"
@@ -33,13 +35,15 @@ _STAND_IN = (
 )
 
 _RUN = "A-Za-z0-9_+/-"
-_LONG = rf"(?=[^0-9\s]*[0-9])(?:[{_RUN}]{{16,}}={{0,2}}|[{_RUN}]{{14,15}}==?)"
+_LONG = rf"(?=[A-Za-z_+/-]*[0-9])(?:[{_RUN}]{{16,}}={{0,2}}|[{_RUN}]{{14,15}}==?)"
 _SIGN = r"[=:]>?\s{0,2}[\"']?"
 _ASSIGNED = (
     rf"(?<=[=:>\s\"'])(?<={_SIGN}|[Bb]earer\s)(?<=(?i:{_WORDS})[\w\"' -]{{0,12}}{_SIGN}|[Bb]earer\s)"
     r"(?![Bb]earer\s)[^\s\"'<>,;=:][^\s\"'<>,;]{5,}"
 )
-CANDIDATE = rf"(?<![{_RUN}])(?:{_LONG}|(?:{_PREFIXES})[{_RUN}]{{12,}})|{_ASSIGNED}"
+#: The password in an address such as ``scheme://user:password@host``.
+_LOGIN = r"(?<=:)(?<=://[^\s:/@]{1,40}:)[^\s:/@]{4,}(?=@)"
+CANDIDATE = rf"{_LOGIN}|(?<![{_RUN}])(?:{_LONG}|(?:{_PREFIXES})[{_RUN}]{{12,}})|{_ASSIGNED}"
 
 _DICTIONARY = "(the|and|ing|tion|ment|linux|lib|usr|home|index|static|image|version|file|data|http|www|com|org|test|src|main|user|page|news)"
 
@@ -58,6 +62,8 @@ FEATURES = {
     "issued": f"cast(value rlike '{_ISSUED}' as int)",
     "password": f"cast(before rlike r'{_PASSWORD}' as int)",
     "stand_in": f"cast(value rlike r'{_STAND_IN}' as int)",
+    "login": r"cast(before rlike '://[^\s:/@]+:$' as int)",
+    "encoded": "cast(before rlike 'base64, ?$' as int)",
     "plain": r"cast(value rlike '^[A-Za-z]?[a-z-]*[.!?)]*$' as int)",
 }
 
@@ -98,6 +104,8 @@ def example_findings(spark: SparkSession, each: int = 300) -> DataFrame:
         (letters, "'password = '", 1),
         ("substring(h, 1, 8 + id % 8)", "'api_key = \"'", 1),
         (f"substring({mixed}, 1, 10 + id % 30)", "'token: '", 1),
+        (f"substring({mixed}, 1, 5 + id % 12)", "'see sql://reader:'", 1),
+        ("substring(base64(unhex(concat(h, h, h))), 1, 60 + id % 60)", "'src=\"data:image/png;base64,'", 0),
         (letters, "elt(1 + id % 3, 'token: ', 'the secret: ', 'auth = ')", 0),
         ("cast(100000 + id * 977 as string)", "'tokens: '", 0),
         (f"elt(1 + id % 8, {stand_ins})", "elt(1 + id % 3, 'password = ', 'token: ', 'pwd=')", 0),
@@ -146,11 +154,15 @@ def secrets_by_document(docs: DataFrame, model: RandomForestClassificationModel)
 
 
 def redact(docs: DataFrame, model: RandomForestClassificationModel, mask: str = "[secret]") -> DataFrame:
-    """Rows of ``docs`` with every secret in ``text`` replaced by ``mask``.
-    Other columns and rows stay as they are."""
-    found = scan(docs, model).where(F.size("secrets") > 0).select(F.col("key").alias("_row_key"), F.col("secrets").alias("_secrets"))
-    clean = F.expr(f"aggregate(_secrets, text, (t, s) -> replace(t, s, '{mask}'))")
-    joined = docs.withColumn("_row_key", row_key()).join(found, "_row_key", "left")
-    return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(
+    """Rows of ``docs`` with ``mask`` at each place where a secret was found in
+    ``text``. The same letters within other words, other columns and other rows
+    stay as they are."""
+    key, secrets = free_name(docs, "row_key"), free_name(docs, "secrets")
+    found = scan(docs, model).where(F.size("secrets") > 0).select(F.col("key").alias(key), F.col("secrets").alias(secrets))
+    gaps, values = F.split("text", CANDIDATE, -1), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
+    shown = F.transform(values, lambda value: F.when(F.array_contains(secrets, value), mask).otherwise(value))
+    clean = F.array_join(F.zip_with(gaps, shown, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
+    joined = docs.withColumn(key, row_key()).join(found, key, "left")
+    return joined.withColumn("text", F.when(F.col(secrets).isNull(), F.col("text")).otherwise(clean)).select(
         *(F.col(f"`{name}`") for name in docs.columns)
     )

@@ -17,3 +17,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor costs its own tasks only, and each use sees the same rows.
     """
     return write_table(df, output_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}"))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as no column of ``df`` has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
