@@ -30,7 +30,7 @@ QUOTIENT_BITS = 16
 _REMAINDER_BYTES = (64 - QUOTIENT_BITS) // 8
 #: Phrases gathered in a task before they become a filter, and words that a
 #: merged shard should cover.
-_FILTER_PHRASES = 4_000_000
+_FILTER_PHRASES = 1_000_000
 _SHARD_WORDS = 2_000_000
 #: Entries of a dictionary (16 bytes each) that tasks may hold; for a larger
 #: one, texts are joined with it.
