@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -261,6 +262,29 @@ def test_secrets_without_digits_short_or_announced_later(spark):
     assert found == dict(enumerate(texts.values()))
 
 
+def test_secrets_are_masked_where_they_were_found(spark):
+    # Made-up credentials and look-alikes.
+    image = "iVBORw0KGgo9" * 12
+    texts = {
+        "password = winter\nmidwinter, a winter tale": ("password = [secret]\nmidwinter, a winter tale", ["winter"]),
+        "postgres://admin:s3cretPw9@host/db": ("postgres://admin:[secret]@host/db", ["s3cretPw9"]),
+        f'<img src="data:image/png;base64,{image}">': (None, []),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    model = secret_scan.train(secret_scan.example_findings(spark))
+    found = {row.doc_id: row.secrets for row in secret_scan.secrets_by_document(docs, model).collect()}
+    assert found == {i: secrets for i, (_, secrets) in enumerate(texts.values())}
+    clean = {row.doc_id: row.text for row in secret_scan.redact(docs, model).collect()}
+    assert clean == {i: masked or text for i, (text, (masked, _)) in enumerate(texts.items())}
+
+
+def test_long_text_without_spaces_is_scanned_quickly(spark):
+    docs = spark.createDataFrame([(1, "日本語の文章" * 170_000), (2, "unbroken" * 130_000)], "doc_id int, text string")
+    begun = time.monotonic()
+    assert secret_scan.find_candidates(docs).count() == 0
+    assert time.monotonic() - begun < 20
+
+
 def test_page_text_on_unseen_pages():
     field = html_text.train(html_text.example_pages())
     right = total = 0
@@ -274,6 +298,26 @@ def test_page_text_on_unseen_pages():
     assert html_text.main_texts(field, [page, None, ""]) == ["A & b\n\nSome long text.\n\nMore text.", "", ""]
 
 
+def test_clutter_that_looks_like_an_article():
+    field = html_text.train(html_text.example_pages())
+    text = "<h1>A title</h1><p title=it's>Some long text of the page.</p><p>More text, and it's long as well.</p>"
+    want = "A title\n\nSome long text of the page.\n\nMore text, and it's long as well."
+    comment = "<article class=comment-body><p>I read this text and liked it a lot.</p></article>"
+    pages = [
+        f'<article>{text}</article><div id="comments" class="comments-area">{comment * 3}</div>',
+        f'<article class="post">{text}<footer class="entry-footer">Posted in some place by someone</footer></article>',
+        f'<table><tr><td><a href="/">Home</a></td><td><a href="/b">Books</a></td></tr></table><article>{text}</article>',
+    ]
+    assert html_text.main_texts(field, pages) == [want] * 3
+
+
+@pytest.mark.parametrize("part", ["<button>", "<div>a", "<b>", "<x y", "<a b='", "</i>a</p>", "<svg><p>a", "<!x", "<ul class=a><li>b"])
+def test_long_broken_pages_take_no_longer(part):
+    begun = time.monotonic()
+    html_text.blocks("<b>" * 100_000 + part * (1_000_000 // len(part)))
+    assert time.monotonic() - begun < 10
+
+
 def test_pages_with_omitted_end_tags_and_many_names():
     field = html_text.train(html_text.example_pages())
     text = "<article><h1>A title</h1><p>Some long text of the page.</p><p>More text.</p></article>"
