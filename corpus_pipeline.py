@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.llm import ngram_join, packing, phrase_index, quality_rules, secret_scan
-from pedalcast.llm.tables import stored
+from pedalcast.llm.tables import free_name, stored
 from pedalcast.llm.tokens import read_tokenizer
 from pedalcast.sources import read_table
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents under a key that tells rows with the same id but other texts apart."""
-    return docs.withColumn("_row_key", secret_scan.row_key())
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents under a key that tells rows with the same id but other texts
+    apart, and the name of its column."""
+    key = free_name(docs, "row_key")
+    return docs.withColumn(key, secret_scan.row_key()), key
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,18 +31,18 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, the one with the least id, of each group that a
     five-word shingle similarity of 0.8 connects."""
-    keyed = _keyed(docs)
-    groups = ngram_join.ngram_components(keyed.select(F.struct("doc_id", "_row_key").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select("doc_id._row_key").distinct()
-    return keyed.join(first, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    keyed, key = _keyed(docs)
+    groups = ngram_join.ngram_components(keyed.select(F.struct("doc_id", key).alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(f"doc_id.{key}").distinct()
+    return keyed.join(first, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents without a ten-word passage of a benchmark item."""
-    keyed = _keyed(docs)
-    found = phrase_index.contamination(keyed.select(F.col("_row_key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
-    leaked = found.where("n_hit > 0").select(F.col("doc_id").alias("_row_key")).distinct()
-    return keyed.join(leaked, "_row_key", "left_anti").drop("_row_key")
+    keyed, key = _keyed(docs)
+    found = phrase_index.contamination(keyed.select(F.col(key).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    leaked = found.where("n_hit > 0").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(leaked, key, "left_anti").drop(key)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
