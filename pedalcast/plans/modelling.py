@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pedalcast.operators import features as feat
 from pedalcast.operators import models, sampling
 from pedalcast.plans.common import hour_facts, job_output, report
-from pedalcast.sources import write_table
+from pedalcast.sources import publish_table, write_table
 from pedalcast.workspace import ensure_checkpoint_dir
 
 SPLIT_SEED = 42
@@ -246,10 +246,10 @@ def _train_job(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     models.write_metrics(out, job_output(spark, folder, f"model_metrics_{mode}"))
     rf, gbt, _ = fitted_models(spark, folder, mode)
     importances = models.feature_importances(rf, "rf", spark).unionByName(models.feature_importances(gbt, "gbt", spark))
-    write_table(importances, job_output(spark, folder, f"feature_importances_{mode}"))
+    publish_table(importances, job_output(spark, folder, f"feature_importances_{mode}"))
     if mode == "compat":
         best_scores = scored.where(F.col("model") == best)
-        write_table(models.sample_predictions(best_scores, 15), job_output(spark, folder, "best_model_predictions"))
+        publish_table(models.sample_predictions(best_scores, 15), job_output(spark, folder, "best_model_predictions"))
     return out
 
 
