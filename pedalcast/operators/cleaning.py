@@ -80,20 +80,21 @@ def impute_mode(df: DataFrame, column: str = "member_casual", source: DataFrame
     return df.withColumn(column, F.coalesce(F.col(column), mode.scalar()))
 
 
-def keep_least_per_key(df: DataFrame, key: str = "ride_id", order_columns=None, count_as: str | None = None) -> DataFrame:
+def keep_least_per_key(df: DataFrame, key: str = "ride_id", order_columns=None, count_as: str | None = None, then=()) -> DataFrame:
     """Step 5: one row per ``key``, the least by ``order_columns`` (nulls last).
 
     ``order_columns`` defaults to every other column in frame order, so the
     survivor is fully determined by the data. ``count_as`` adds the number of
-    input rows of the key.
+    input rows of the key. Columns in ``then`` settle ties, nulls first.
     """
     if order_columns is None:
         order_columns = [c for c in df.columns if c != key]
-    aggs = [F.min(least_row_key(order_columns)).alias("_least")]
+    aggs = [F.min(least_row_key(order_columns, [(c, F.col(c)) for c in then])).alias("_least")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = df.groupBy(key).agg(*aggs)
     cols = [F.col(key)] + [F.col("_least")[c]["v"].alias(c) for c in order_columns]
+    cols += [F.col("_least")[c].alias(c) for c in then]
     if count_as:
         cols.append(F.col(count_as))
     return out.select(*cols)

@@ -26,6 +26,12 @@ def with_station(df: DataFrame, name: str) -> DataFrame:
     return df.join(folded, F.col(name) == F.col("_spelling")).drop("_spelling")
 
 
+def is_unnamed(name: Column) -> Column:
+    """Whether a name is missing: null, blank or 'unknown' in any case."""
+    bare = F.lower(F.regexp_replace(name, _OUTER_SPACE, ""))
+    return F.coalesce(bare.isin("", "unknown"), F.lit(True))
+
+
 def coordinate(text: Column, most: int) -> Column:
     """Delivered text as degrees; null unless it is a plain decimal number from
     ``-most`` to ``most``."""

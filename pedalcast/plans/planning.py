@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.operators import backtest, cleaning, docks, places, profiles
+from pedalcast.operators import backtest, cleaning, docks, fleet, outages, places, profiles, quality, recovery
 from pedalcast.operators import weather as weather_ops
-from pedalcast.plans.common import hour_facts, job_output, rides, station_docks, weather
+from pedalcast.plans.common import hour_facts, job_output, report, rides, station_docks, weather
+from pedalcast.schemas import RIDE_COLUMNS
 from pedalcast.sources import publish_table, write_table
 
 
@@ -23,6 +24,27 @@ def daily_dock_needs(spark: SparkSession, folder: str) -> DataFrame:
     return docks.daily_dock_needs(_clean(spark, folder, "dock_needs"), station_docks(spark, folder))
 
 
+def bikes_on_the_road(spark: SparkSession, folder: str) -> DataFrame:
+    """Most bikes ridden at the same time in every hour, and the minutes ridden."""
+    return fleet.bikes_on_the_road(cleaning.clean_rides(rides(spark, folder)))
+
+
+def find_station_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells of the study period in which a normally busy station saw no ride."""
+    return outages.station_outages(_clean(spark, folder, "outage"), quality.STUDY_START, quality.STUDY_END)
+
+
+def recover_unnamed_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rides, with missing station names filled from the nearest station.
+    The table is published, and the names missing and filled are reported."""
+    delivered = rides(spark, folder)
+    directory = write_table(places.station_directory(delivered), job_output(spark, folder, "named_places"))
+    trimmed = cleaning.normalize_blanks(delivered.select(*RIDE_COLUMNS))
+    filled = write_table(recovery.fill_station_names(trimmed, directory), job_output(spark, folder, "filled_rides"))
+    report("station names", recovery.fill_counts(filled))
+    return publish_table(recovery.clean_filled_rides(filled), job_output(spark, folder, "completed_rides"))
+
+
 def hourly_demand_and_weather(spark: SparkSession, folder: str) -> DataFrame:
     """City-wide trips of every hour beside that hour's weather."""
     return weather_ops.hourly_demand_and_weather(hour_facts(spark, folder), weather(spark, folder))
