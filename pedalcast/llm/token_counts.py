@@ -10,26 +10,40 @@ and never encode the text again.
 
 from __future__ import annotations
 
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 
 from pedalcast.llm.tokens import WordEncoder, map_texts, word_encoder
 
+#: A character with all that joins it.
+_GRAPHEME = regex.compile(r"\X")
+
 
 def _inner_ends(encoder: WordEncoder, word: str) -> tuple[list[int], list[int]]:
     """Bytes where the pieces inside a word end, and the tokens up to there.
-    The end of the word itself is left out, and so is a piece before an added
-    token, as it would run on into a part of that token."""
+
+    Three kinds of ends are left out, since a prefix that stops there has other
+    tokens than the word up to there: the end of the word itself; one before an
+    added token, as the piece would run on into a part of that token; and one
+    inside a character as the tokenizer normalises it, such as between a letter
+    and an accent that it joins, or within a letter that it takes apart.
+    """
     found = encoder.tokenizer.encode(word, add_special_tokens=False)
     owners, tokens, offsets = found.word_ids, found.tokens, found.offsets
-    cuts = [i for i in range(1, len(owners)) if owners[i] != owners[i - 1] and tokens[i] not in encoder.special]
+    changes = [i for i in range(1, len(owners)) if owners[i] != owners[i - 1] and tokens[i] not in encoder.special]
+    cuts = [i for i in changes if offsets[i - 1][1] <= offsets[i][0]]
+    if cuts and not unicodedata.is_normalized("NFC", word):
+        whole = {match.end() for match in _GRAPHEME.finditer(word)}
+        cuts = [i for i in cuts if offsets[i][0] in whole]
     raw = np.frombuffer(word.encode(), np.uint8)
     begins = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
-    return begins[[offsets[i - 1][1] for i in cuts]].tolist() if cuts else [], cuts
+    return begins[[offsets[i][0] for i in cuts]].tolist() if cuts else [], cuts
 
 
 #: Short words come again in later texts.
@@ -71,7 +85,7 @@ def tokens_at(source: str, text: str, ends: np.ndarray, counts: np.ndarray, leng
     whole = int(np.searchsorted(ends, len(prefix), "right"))
     known, done = (int(counts[whole - 1]), int(ends[whole - 1])) if whole else (0, 0)
     rest = prefix[done:].decode()
-    return known + (len(word_encoder(source).encode_one(rest)) if rest.strip() else 0)
+    return known + (len(word_encoder(source).encode_one(rest)) if rest else 0)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, budget: int = 2048, keep_prefixes: bool = False) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 import time
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -226,6 +227,13 @@ def test_prefix_counts_inside_text_without_spaces(spark):
         assert high - low > 2
         for length in range(len(text) + 1):
             assert token_counts.tokens_at(source, text, ends[low:high], counts[low:high], length) == count(text[:length])
+    odd = ["İ,b", "cafe\u0301", "cafe\u0301,au", "a\x1f", "\x1f", unicodedata.normalize("NFD", "한국어.각,é1ñ。が;ガ"), "x\u0301\u0323.,\u0301a", "1\u0301İİ.İ", "ﬁ,Å,\u212b.K"]
+    draw = random.Random(3)
+    odd += ["".join(draw.choices("aİe\u0301\u0323,.1 \u1112\u1161\u11ab\x1f\u3099か。'sǅ\u0345ΐ\u200d\u00a0", k=12)) for _ in range(400)]
+    ends, counts, bounds = token_counts.prefix_counts(source, pa.array(odd))
+    for text, low, high in zip(odd, bounds, bounds[1:]):
+        for length in range(len(text) + 1):
+            assert token_counts.tokens_at(source, text, ends[low:high], counts[low:high], length) == count(text[:length]), (text, length)
     text = "日本語。\n" * 2000
     row = token_counts.count_tokens(spark.createDataFrame([(1, text)], "doc_id int, text string"), source).first()
     kept = text.encode()[: row.fit_bytes].decode()
