@@ -25,6 +25,8 @@ TABLE = 1 << 16
 #: Letters of a word that count once. Scripts without spaces have whole sentences
 #: as one word, which counts for as many words as it is likely to hold.
 WORD_LETTERS = 12
+#: Parts in which each language is searched for texts to learn from.
+PARTS = 64
 #: Words of a chain; a longer text is several chains.
 CHAIN = 64
 
@@ -64,8 +66,11 @@ def sample(labelled: DataFrame, texts: int = 400, chars: int = 600) -> DataFrame
     text it is a window of ``chars`` characters at a hashed place, since many
     texts share their opening."""
     rows = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("key"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = rows.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= texts).drop("place")
+    chosen = rows.select("lang", "key").distinct()
+    # A common language is narrowed in parts first, so no task reads all of it.
+    for part in (F.pmod("key", F.lit(PARTS)), F.lit(0)):
+        place = F.row_number().over(Window.partitionBy("lang", "part").orderBy("key"))
+        chosen = chosen.withColumn("part", part).withColumn("place", place).where(F.col("place") <= texts).drop("part", "place")
     window = F.expr(f"substring(text, cast(1 + pmod(key, greatest(length(text) - {chars}, 0) + 1) as int), {chars})")
     found = rows.join(F.broadcast(chosen), ["lang", "key"], "left_semi").groupBy("key", "lang").agg(F.min(window).alias("text"))
     return found.orderBy("key", "lang").select("text", "lang")

@@ -103,8 +103,8 @@ def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
 def train(labelled: DataFrame, waves: int = 200, width: float = 3.0, ridge: float = 1e-3) -> QualityModel | None:
     """Fit on all rows of ``labelled`` (``statistics``, ``label`` 0 or 1).
 
-    What reaches the driver has a fixed size: moments, eight partial sums of
-    the normal equations, and the label counts of at most some thousand steps
+    What reaches the driver has a fixed size: moments, at most 32 partial sums
+    of the normal equations, which are added up in a tree, and the label counts of at most some thousand steps
     of the raw output. Returns None without labelled rows.
     """
     labelled = labelled.where("label is not null").select("statistics", F.col("label").cast("double"))
@@ -127,12 +127,14 @@ def train(labelled: DataFrame, waves: int = 200, width: float = 3.0, ridge: floa
             total += terms.T @ np.column_stack((terms, batch.column(1).to_numpy(zero_copy_only=False)))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["part"])
 
-    def add(table: pa.Table) -> pa.Table:
+    def add(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(x.as_py()) for x in table["part"])
-        return pa.table({"part": [total.tobytes()]})
+        return pa.table({"place": pa.array([key[0].as_py()], pa.int32()), "part": [total.tobytes()]})
 
-    parts = labelled.mapInArrow(equations, "part binary").groupBy(F.spark_partition_id() % 8).applyInArrow(add, "part binary")
-    total = sum(np.frombuffer(part) for (part,) in parts.collect()).reshape(waves + 1, waves + 2)
+    parts = labelled.mapInArrow(equations, "part binary").withColumn("place", F.spark_partition_id())
+    for groups in (1024, 32):
+        parts = parts.groupBy((F.col("place") % groups).alias("group")).applyInArrow(add, "place int, part binary")
+    total = sum(np.frombuffer(row["part"]) for row in parts.collect()).reshape(waves + 1, waves + 2)
     weights = np.linalg.solve(total[:, :-1] + ridge * moments[0] * np.eye(waves + 1) / waves, total[:, -1])
     model = model._replace(weights=weights)
 
