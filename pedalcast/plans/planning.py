@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcast.operators import backtest, cleaning, docks, fleet, outages, places, profiles, quality, recovery
+from pedalcast.operators import backtest, cleaning, docks, durations, fleet, outages, places, profiles, quality, recovery
 from pedalcast.operators import weather as weather_ops
 from pedalcast.plans.common import hour_facts, job_output, report, rides, station_docks, weather
 from pedalcast.schemas import RIDE_COLUMNS
@@ -84,3 +84,16 @@ def backtest_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], "fold int, model string, test_from date, test_rows bigint, rmse double, mae double")
     predictions = publish_table(reduce(DataFrame.unionByName, folds), job_output(spark, folder, "backtest_predictions"))
     return publish_table(backtest.backtest_metrics(predictions), job_output(spark, folder, "backtest_metrics"))
+
+
+def predict_ride_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of a forecast of ride durations and of the mean, on training and
+    test rides. Each ride's predictions and the errors are published, and the
+    fitted model is kept for scoring."""
+    features = write_table(durations.ride_features(cleaning.clean_rides(rides(spark, folder))), job_output(spark, folder, "duration_features"))
+    if features.where("split = 'train'").isEmpty():
+        return spark.createDataFrame([], "model string, split string, rides bigint, rmse double, mae double")
+    model = durations.fit_durations(features)
+    model.write().overwrite().save(job_output(spark, folder, "models", "ride_duration"))
+    predictions = publish_table(durations.predict_durations(features, model), job_output(spark, folder, "ride_duration_predictions"))
+    return publish_table(durations.duration_errors(predictions), job_output(spark, folder, "ride_duration_errors"))

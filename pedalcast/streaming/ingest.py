@@ -10,9 +10,10 @@ Two chained streaming queries:
    from earlier micro-batches are skipped with an anti join on ride_id.
 2. ``run_departures_stream`` reads the clean table as a stream and keeps
    departures per UTC start hour and start station in Spark's checkpointed
-   state store, emitting updated counts every micro-batch. There is no
-   watermark, so late rides are counted in their own hour, never dropped;
-   the state holds one row per station and hour.
+   state store. Every micro-batch publishes them as a table with one row per
+   hour and station. There is no watermark, so late rides are counted in their
+   own hour, never dropped; state and table grow with stations and hours, not
+   with rides.
 
 Each micro-batch writes into its own ``batch-<id>`` folder. A folder that a
 finished attempt completed (``_SUCCESS`` present) is never rewritten, and a
@@ -33,6 +34,7 @@ from pedalcast.functions import nulls_last, parse_ride_time, strip_blank, utc_ho
 from pedalcast.operators.cleaning import duration_minutes, duration_ok
 from pedalcast.operators.integration import sortable_micros
 from pedalcast.schemas import RIDE_COLUMNS, CLEAN_RIDE_SCHEMA
+from pedalcast.sources import publish_table, read_latest
 
 LANDED_RIDE_SCHEMA = StructType(
     [StructField(c, StringType(), True) for c in RIDE_COLUMNS]
@@ -184,9 +186,9 @@ def clean_ride_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return df.select(*CLEAN_STREAM_COLUMNS)
 
 
-def _departure_updates(out_dir: str):
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        _write_batch(updates.withColumn("update_batch", F.lit(batch_id).cast("long")), out_dir, batch_id)
+def _publish_departures(out_dir: str):
+    def handle(counts: DataFrame, batch_id: int) -> None:
+        publish_table(counts, out_dir)
 
     return handle
 
@@ -202,8 +204,8 @@ def run_departures_stream(spark: SparkSession, table_dir: str, out_dir: str, che
         utc_hour_start("started_at").alias("hour_start"), F.col("start_station_name")
     ).agg(F.count(F.lit(1)).alias("departures"))
     writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_departure_updates(out_dir))
+        counts.writeStream.outputMode("complete")
+        .foreachBatch(_publish_departures(out_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -211,14 +213,11 @@ def run_departures_stream(spark: SparkSession, table_dir: str, out_dir: str, che
 
 
 def departures_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current departures per hour and station: the latest update of each key."""
-    updates = _read_batches(spark, out_dir)
-    if updates is None:
+    """Current departures, one row per hour and station."""
+    try:
+        return read_latest(spark, f"{out_dir}.versions")
+    except FileNotFoundError:
         return spark.createDataFrame([], "hour_start timestamp, start_station_name string, departures bigint")
-    latest = updates.groupBy("hour_start", "start_station_name").agg(
-        F.max_by("departures", "update_batch").alias("departures")
-    )
-    return latest
 
 
 def stream_clean_rides(spark: SparkSession, landing_dir: str, work_dir: str, file_format: str = "parquet") -> DataFrame:
