@@ -38,6 +38,8 @@ def _inner_ends(encoder: WordEncoder, word: str) -> tuple[list[int], list[int]]:
     owners, tokens, offsets = found.word_ids, found.tokens, found.offsets
     changes = [i for i in range(1, len(owners)) if owners[i] != owners[i - 1] and tokens[i] not in encoder.special]
     cuts = [i for i in changes if offsets[i - 1][1] <= offsets[i][0]]
+    if word.isascii():
+        return [offsets[i][0] for i in cuts], cuts
     if cuts and not unicodedata.is_normalized("NFC", word):
         whole = {match.end() for match in _GRAPHEME.finditer(word)}
         cuts = [i for i in cuts if offsets[i][0] in whole]
