@@ -7,7 +7,7 @@ expressions, so it stays inside whole-stage code generation.
 from pedalcast.functions.calendar import day_name
 from pedalcast.functions.hashing import hash_bucket, hash_sampled
 from pedalcast.functions.numbers import demand, round2_decimal, round_ratio_half_away
-from pedalcast.functions.ordering import least_row_key, nulls_last
+from pedalcast.functions.ordering import least_row_fields, least_row_key
 from pedalcast.functions.text import (
     is_valid_station,
     jvm_trim,
@@ -30,9 +30,9 @@ __all__ = [
     "hash_sampled",
     "is_valid_station",
     "jvm_trim",
+    "least_row_fields",
     "least_row_key",
     "lower_rider_type",
-    "nulls_last",
     "parse_ride_time",
     "round2_decimal",
     "round_ratio_half_away",

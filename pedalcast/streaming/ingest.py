@@ -25,12 +25,13 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from pedalcast.functions import nulls_last, parse_ride_time, strip_blank, utc_hour_start
+from pedalcast.functions import least_row_fields, parse_ride_time, strip_blank, utc_hour_start
 from pedalcast.operators.cleaning import duration_minutes, duration_ok
 from pedalcast.operators.integration import sortable_micros
 from pedalcast.schemas import RIDE_COLUMNS, CLEAN_RIDE_SCHEMA
@@ -82,9 +83,8 @@ def validate_stream_rows(rows: DataFrame) -> DataFrame:
     """
     norm = rows.withColumns({c: strip_blank(c) for c in RIDE_COLUMNS})
     norm = norm.withColumn("member_casual", F.lower("member_casual"))
-    norm = norm.withColumns(
-        {"_start": parse_ride_time("started_at"), "_end": parse_ride_time("ended_at")}
-    ).withColumn("trip_duration_min", duration_minutes("_start", "_end"))
+    times = F.struct(parse_ride_time("started_at").alias("_start"), parse_ride_time("ended_at").alias("_end"))
+    norm = norm.select("*", F.inline(F.array(times))).withColumn("trip_duration_min", duration_minutes("_start", "_end"))
     missing = F.lit(False)
     for c in STREAM_REQUIRED:
         missing = missing | F.col(c).isNull()
@@ -100,25 +100,29 @@ def _first_delivery(valid: DataFrame) -> DataFrame:
     """One row per ride_id: earliest delivery, then least by the ride columns
     (times compared as parsed), then source file."""
     parsed = {"started_at": F.col("_start"), "ended_at": F.col("_end")}
-    row = F.struct(
-        *[nulls_last(parsed.get(c, F.col(c))).alias(c) for c in RIDE_COLUMNS[1:]],
-        F.col("source_file").alias("source_file"),
-    )
     order = F.struct(
         sortable_micros(valid, "file_modified_at").alias("_at"),
-        row.alias("_row"),
-        F.col("trip_duration_min").alias("_d"),
+        *least_row_fields([(c, parsed.get(c, F.col(c))) for c in RIDE_COLUMNS[1:]]),
+        F.col("source_file"),
+        F.col("trip_duration_min"),
     )
     best = valid.groupBy("ride_id").agg(F.min(order).alias("_w"))
-    cols = [F.col("ride_id")] + [F.col("_w")["_row"][c]["v"].alias(c) for c in RIDE_COLUMNS[1:]]
-    cols += [F.col("_w")["_d"].alias("trip_duration_min"), F.col("_w")["_row"]["source_file"].alias("source_file")]
-    return best.select(*cols)
+    return best.select("ride_id", *[F.col("_w")[c].alias(c) for c in CLEAN_STREAM_COLUMNS if c != "ride_id"])
+
+
+def _on_every_core(batch: DataFrame) -> DataFrame:
+    """Deal the rows out again if they lie in fewer partitions than tasks can
+    run at once, as those of a file that cannot be split do."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() >= cores:
+        return batch
+    return batch.repartition(cores, "ride_id", "started_at", "start_station_name")
 
 
 def _ingest_batch(table_dir: str, quarantine_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = validate_stream_rows(batch)
+        checked = validate_stream_rows(_on_every_core(batch)).persist(StorageLevel.DISK_ONLY)
         fresh = _first_delivery(checked.where("_valid"))
         earlier = _read_batches(spark, table_dir)
         if earlier is not None:
@@ -129,6 +133,7 @@ def _ingest_batch(table_dir: str, quarantine_dir: str):
             *[F.col(c) for c in RIDE_COLUMNS], "source_file", "file_modified_at", F.col("_reason").alias("reason")
         )
         _write_batch(bad, quarantine_dir, batch_id)
+        checked.unpersist()
 
     return handle
 

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from pedalcast.streaming import stream_clean_rides, stream_station_hour_departures
+from pedalcast.streaming.ingest import _on_every_core
 from test_cleaning import frame, ride
 
 
@@ -42,3 +43,10 @@ def test_a_restart_neither_loses_nor_repeats_rides(spark):
     rides = stream_clean_rides(spark, landing, work)
     assert sorted(r.ride_id for r in rides.collect()) == ["1", "2", "3", "4"]
     assert spark.read.parquet(f"{work}/quarantine/batch-*").count() == 2
+
+
+def test_a_file_that_cannot_be_split_is_checked_on_every_core(spark):
+    rows = frame(spark, [ride(str(n), "2025-10-01 08:05:00", "2025-10-01 08:10:00") for n in range(100)]).coalesce(1)
+    dealt = _on_every_core(rows)
+    assert dealt.rdd.getNumPartitions() >= min(2, spark.sparkContext.defaultParallelism)
+    assert sorted(r.ride_id for r in dealt.collect()) == sorted(str(n) for n in range(100))
