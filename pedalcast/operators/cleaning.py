@@ -101,8 +101,13 @@ def keep_least_per_key(df: DataFrame, key: str = "ride_id", order_columns=None,
 
 
 def parse_times(df: DataFrame, columns=("started_at", "ended_at")) -> DataFrame:
-    """Step 6a: parse time text to timestamps (null when invalid)."""
-    return df.withColumns({c: parse_ride_time(c) for c in columns})
+    """Step 6a: parse time text to timestamps (null when invalid).
+
+    The times are generated as a row of their own, since Spark would otherwise
+    parse them again in every later filter and column that uses them.
+    """
+    parsed = F.inline(F.array(F.struct(*[parse_ride_time(c).alias(c) for c in columns])))
+    return df.select(*[c for c in df.columns if c not in columns], parsed).select(*df.columns)
 
 
 def drop_unparsed(df: DataFrame, columns=("started_at", "ended_at")) -> DataFrame:

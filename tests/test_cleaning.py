@@ -8,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import Row
 
-from pedalcast.functions.times import parse_ride_time
+from pedalcast.functions.times import RIDE_TIME_PATTERN, parse_ride_time
 from pedalcast.operators import cleaning, integration, quality
 from pedalcast.schemas import RIDE_COLUMNS
 
@@ -128,3 +128,12 @@ def test_quarantine_and_clean_partition_the_input(spark):
 def test_time_with_a_newline_is_invalid(spark):
     df = spark.createDataFrame([("2025-10-01T08:00:00Z",), ("2025-10-01T08:00:00Z\n",)], "t string")
     assert [row[0] is None for row in df.select(parse_ride_time("t")).collect()] == [False, True]
+
+
+def optimized_plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_time_is_parsed_once_per_ride(spark):
+    rides = cleaning.clean_deduplicated(frame(spark, [ride("1", "2025-10-01 08:05:00", "2025-10-01 08:10:00")]))
+    assert optimized_plan(rides).count(RIDE_TIME_PATTERN) == 2
