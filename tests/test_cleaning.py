@@ -137,3 +137,11 @@ def optimized_plan(df):
 def test_each_time_is_parsed_once_per_ride(spark):
     rides = cleaning.clean_deduplicated(frame(spark, [ride("1", "2025-10-01 08:05:00", "2025-10-01 08:10:00")]))
     assert optimized_plan(rides).count(RIDE_TIME_PATTERN) == 2
+
+
+def test_only_rows_of_repeated_ids_are_compared(spark):
+    once, twice = ride("1", "a", "b"), ride("2", "a", "b")
+    found = quality.duplicate_ride_report(frame(spark, [once, twice, twice]))
+    plan = optimized_plan(found)
+    assert plan.index("Expand") < plan.index("Join")
+    assert [tuple(r) for r in found.collect()] == [("2", 2, 1, 1)]
