@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.functions import epoch_seconds, hash_sampled, utc_date, utc_hour
-from pedalcast.operators.places import great_circle_km, is_unnamed, position
+from pedalcast.operators.places import add_positions, great_circle_km, is_unnamed
 
 LABEL = "trip_duration_min"
 TRAIN_FRACTION = 0.7
@@ -25,7 +25,7 @@ def ride_features(rides: DataFrame) -> DataFrame:
     No feature uses the end time. Unusable coordinates and unknown types have
     values of their own, so every ride has all features.
     """
-    start, end = position("start_lat", "start_lng"), position("end_lat", "end_lng")
+    start, end = F.col("start_place"), F.col("end_place")
 
     def kind(column: str, values: list[str]):
         return F.coalesce(sum((F.when(F.col(column) == v, i + 1).otherwise(0) for i, v in enumerate(values)), F.lit(0)), F.lit(0))
@@ -45,7 +45,7 @@ def ride_features(rides: DataFrame) -> DataFrame:
     }
     split = F.when(hash_sampled(SPLIT_SEED, "ride_id", TRAIN_FRACTION), "train").otherwise("test")
     columns = [F.coalesce(value.cast("double"), F.lit(_NOWHERE)).alias(name) for name, value in features.items()]
-    return rides.select("ride_id", split.alias("split"), LABEL, *columns)
+    return add_positions(rides).select("ride_id", split.alias("split"), LABEL, *columns)
 
 
 def fit_durations(features: DataFrame, trees: int = 20, depth: int = 8) -> PipelineModel:

@@ -12,7 +12,7 @@ EARTH_RADIUS_KM = 6371.0
 MAX_SPEED_KMH = 40.0
 
 _OUTER_SPACE = r"(?U)^[\s\x1C-\x1F]+|[\s\x1C-\x1F]+$"
-_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+_DECIMAL = r"(?U)^[\s\x1C-\x1F]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))[\s\x1C-\x1F]*\z"
 
 
 def with_station(df: DataFrame, name: str) -> DataFrame:
@@ -32,18 +32,30 @@ def is_unnamed(name: Column) -> Column:
     return F.coalesce(bare.isin("", "unknown"), F.lit(True))
 
 
-def coordinate(text: Column, most: int) -> Column:
-    """Delivered text as degrees; null unless it is a plain decimal number from
-    ``-most`` to ``most``."""
-    bare = F.regexp_replace(text, _OUTER_SPACE, "")
-    value = F.when(bare.rlike(_DECIMAL), bare.try_cast("double")) + F.lit(0.0)
-    return F.when(F.abs(value) <= most, value)
+def degrees(text: Column) -> Column:
+    """Delivered text as a number; null unless it is a plain decimal number."""
+    return F.regexp_extract(text, _DECIMAL, 1).try_cast("double") + F.lit(0.0)
 
 
-def position(latitude: str, longitude: str) -> Column:
-    """Both coordinates as a struct, null unless both are usable."""
-    lat, lng = coordinate(F.col(latitude), 90), coordinate(F.col(longitude), 180)
-    return F.when(lat.isNotNull() & lng.isNotNull(), F.struct(lat.alias("latitude"), lng.alias("longitude")))
+def add_positions(rides: DataFrame, **wanted: Column) -> DataFrame:
+    """Add ``start_place`` and ``end_place``, each a struct of latitude and
+    longitude, null unless both are numbers of degrees that exist.
+
+    ``wanted`` may hold a condition for ``start`` and ``end``; other positions are
+    not read and null. The numbers are generated as a row of their own: distances
+    use each of them many times, and Spark would read the text anew every time.
+    """
+    sides, axes = ("start", "end"), {"lat": 90, "lng": 180}
+    texts = {f"{side}_{axis}": F.col(f"{side}_{axis}") for side in sides for axis in axes}
+    texts = {name: F.when(wanted[name[:-4]], text) if name[:-4] in wanted else text for name, text in texts.items()}
+    numbers = F.struct(*[degrees(text).alias(f"_{name}") for name, text in texts.items()])
+    read = rides.select("*", F.inline(F.array(numbers)))
+    places = {}
+    for side in sides:
+        lat, lng = F.col(f"_{side}_lat"), F.col(f"_{side}_lng")
+        usable = (F.abs(lat) <= axes["lat"]) & (F.abs(lng) <= axes["lng"])
+        places[f"{side}_place"] = F.when(usable, F.struct(lat.alias("latitude"), lng.alias("longitude")))
+    return read.withColumns(places).drop(*[f"_{name}" for name in texts])
 
 
 def great_circle_km(a: Column, b: Column) -> Column:
@@ -61,8 +73,7 @@ def ride_speeds(rides: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataF
     ``straight_km``, ``speed_kmh`` and ``too_fast`` are null where a position is
     unusable; no ride is dropped.
     """
-    placed = rides.select("ride_id", "trip_duration_min", position("start_lat", "start_lng").alias("a"), position("end_lat", "end_lng").alias("b"))
-    distances = placed.withColumn("straight_km", great_circle_km(F.col("a"), F.col("b")))
+    distances = add_positions(rides).withColumn("straight_km", great_circle_km(F.col("start_place"), F.col("end_place")))
     speeds = distances.withColumn("speed_kmh", F.col("straight_km") / (F.col("trip_duration_min") / 60))
     return speeds.select("ride_id", "straight_km", "speed_kmh", (F.col("speed_kmh") > max_speed_kmh).alias("too_fast"))
 
@@ -79,11 +90,11 @@ def station_directory(rides: DataFrame) -> DataFrame:
         F.struct(
             F.col(f"{side}_station_name").alias("name"),
             F.nullif(F.regexp_replace(f"{side}_station_id", _OUTER_SPACE, ""), F.lit("")).alias("code"),
-            position(f"{side}_lat", f"{side}_lng").alias("place"),
+            F.col(f"{side}_place").alias("place"),
         )
         for side in ("start", "end")
     ]
-    sightings = rides.select(F.explode(F.array(*sides)).alias("s")).select("s.*").where("name is not null")
+    sightings = add_positions(rides).select(F.explode(F.array(*sides)).alias("s")).select("s.*").where("name is not null")
     no_code, no_place = F.lit(None).cast("string"), F.lit(None).cast("struct<latitude:double,longitude:double>")
     votes = F.array(
         F.struct(F.lit("name").alias("kind"), no_code.alias("code"), no_place.alias("place")),

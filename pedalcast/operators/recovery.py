@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcast.operators import cleaning
-from pedalcast.operators.places import EARTH_RADIUS_KM, great_circle_km, is_unnamed, position
+from pedalcast.operators.places import EARTH_RADIUS_KM, add_positions, great_circle_km, is_unnamed
 from pedalcast.schemas import RIDE_COLUMNS
+from pedalcast.workspace import cut_lineage
 
 MAX_DISTANCE_M = 250.0
 
@@ -54,22 +55,23 @@ def fill_station_names(rides: DataFrame, directory: DataFrame, within_m: float =
 
     Adds ``start_filled_m`` and ``end_filled_m``, the distance to the station
     filled in, null where the name stays as it is. Only rides with an unnamed
-    side are joined, and each distinct position is looked up once.
+    side are joined, and each distinct position is looked up once. Those rides and
+    the stations found are checkpointed, as several steps read them.
     """
     sides = ("start", "end")
     unnamed = {side: is_unnamed(F.col(f"{side}_station_name")) for side in sides}
     either = unnamed["start"] | unnamed["end"]
-    wanted = {f"_{side}": F.when(unnamed[side], position(f"{side}_lat", f"{side}_lng")) for side in sides}
-    missing = rides.where(either).withColumns(wanted)
-    found = nearest_stations(missing.select(F.explode(F.array("_start", "_end")).alias("place")), directory, within_m)
+    missing = cut_lineage(add_positions(rides.where(either), **unnamed))
+    asked = missing.select(F.explode(F.array("start_place", "end_place")).alias("place"))
+    found = cut_lineage(nearest_stations(asked, directory, within_m))
     for side in sides:
         named = found.select(F.col("place").alias("_place"), F.col("station_name").alias("_name"), F.col("metres").alias(f"{side}_filled_m"))
-        asks = F.col(f"_{side}").isNotNull()
-        filled = missing.where(asks).join(named, F.col(f"_{side}") == F.col("_place"), "left")
+        asks = F.col(f"{side}_place").isNotNull()
+        filled = missing.where(asks).join(named, F.col(f"{side}_place") == F.col("_place"), "left")
         filled = filled.withColumn(f"{side}_station_name", F.coalesce("_name", f"{side}_station_name")).drop("_place", "_name")
         missing = filled.unionByName(missing.where(~asks).withColumn(f"{side}_filled_m", F.lit(None).cast("double")))
     kept = rides.where(~either).withColumns({f"{side}_filled_m": F.lit(None).cast("double") for side in sides})
-    return kept.unionByName(missing.drop("_start", "_end"))
+    return kept.unionByName(missing.drop("start_place", "end_place"))
 
 
 def fill_counts(filled: DataFrame) -> DataFrame:

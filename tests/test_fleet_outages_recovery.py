@@ -10,7 +10,7 @@ from fractions import Fraction
 
 import pytest
 
-from pedalcast.operators import cleaning, fleet, outages, recovery
+from pedalcast.operators import cleaning, fleet, outages, places, recovery
 from pedalcast.plans import planning
 from pedalcast.plans.common import job_output, rides
 from pedalcast.schemas import RIDE_COLUMNS
@@ -133,3 +133,10 @@ def test_names_are_filled_across_the_date_line_and_ties_go_to_the_least_name(spa
     names = {r.ride_id: (r.start_station_name, r.end_station_name) for r in filled.collect()}
     assert names == {"1": ("A", "B"), "2": ("Pole", "B"), "3": ("Unknown", "B"), "4": (None, "A"), "5": ("Named", "B")}
     assert tuple(recovery.fill_counts(filled).first()) == (4, 2, 1, 1)
+
+
+def test_each_coordinate_is_read_once_per_ride(spark):
+    rides = spark.createDataFrame([("1", 5.0, "41.9", "-87.6", " 41.95 ", "-87.6")], "ride_id string, trip_duration_min double, start_lat string, start_lng string, end_lat string, end_lng string")
+    speeds = places.ride_speeds(rides)
+    assert speeds._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(") == 4
+    assert round(speeds.first().straight_km, 2) == 5.56
