@@ -3,7 +3,7 @@
 Two chained streaming queries:
 
 1. ``run_ride_stream`` watches a landing folder. Files are taken oldest
-   first (one per trigger by default), each row is validated, every ride_id
+   first, about a gigabyte per trigger, each row is validated, every ride_id
    is appended once to an append-only clean ride table, and invalid rows go
    to a quarantine table. Within a micro-batch the earliest delivery of a
    ride wins (ties: least by the ride columns); rides already in the table
@@ -45,6 +45,10 @@ LANDED_RIDE_SCHEMA = StructType(
 STREAM_REQUIRED = ["ride_id", "started_at", "ended_at", "start_station_name", "end_station_name", "member_casual"]
 CLEAN_STREAM_COLUMNS = RIDE_COLUMNS + ["trip_duration_min", "source_file"]
 
+#: Files taken together. Every micro-batch looks up its rides among all earlier
+#: ones, so many small batches would read the clean table again and again.
+BYTES_PER_TRIGGER = 1 << 30
+
 
 def _batch_dir(root: str, batch_id: int) -> str:
     return posixpath.join(root, f"batch-{batch_id:09d}")
@@ -138,8 +142,8 @@ def _ingest_batch(table_dir: str, quarantine_dir: str):
     return handle
 
 
-def _raw_stream(spark: SparkSession, landing_dir: str, file_format: str, files_per_trigger: int) -> DataFrame:
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", "false")
+def _raw_stream(spark: SparkSession, landing_dir: str, file_format: str, bytes_per_trigger: int) -> DataFrame:
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger).option("latestFirst", "false")
     if file_format == "csv":
         stream = (
             reader.schema(StructType([StructField(c, StringType(), True) for c in RIDE_COLUMNS]))
@@ -165,7 +169,7 @@ def run_ride_stream(
     quarantine_dir: str,
     checkpoint_dir: str,
     file_format: str = "parquet",
-    files_per_trigger: int = 1,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
     available_now: bool = True,
 ):
     """Start the clean-ride ingestion; returns the StreamingQuery.
@@ -173,7 +177,7 @@ def run_ride_stream(
     With ``available_now`` the query processes every file present and stops.
     """
     writer = (
-        _raw_stream(spark, landing_dir, file_format, files_per_trigger)
+        _raw_stream(spark, landing_dir, file_format, bytes_per_trigger)
         .writeStream.foreachBatch(_ingest_batch(table_dir, quarantine_dir))
         .option("checkpointLocation", checkpoint_dir)
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import tempfile
 
 from pyspark.sql import functions as F
@@ -50,3 +52,14 @@ def test_a_file_that_cannot_be_split_is_checked_on_every_core(spark):
     dealt = _on_every_core(rows)
     assert dealt.rdd.getNumPartitions() >= min(2, spark.sparkContext.defaultParallelism)
     assert sorted(r.ride_id for r in dealt.collect()) == sorted(str(n) for n in range(100))
+
+
+def test_small_files_are_taken_together_and_the_first_delivery_wins(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for day, start in ((3, "A"), (2, "B"), (4, "C")):
+        land(spark, f"{root}/landing", [
+            ride("1", "2025-10-01 08:05:00", "2025-10-01 08:10:00", start_name=start, landed=dt.datetime(2025, 11, day)),
+        ])
+    rides = stream_clean_rides(spark, f"{root}/landing", f"{root}/work").collect()
+    assert [r.start_station_name for r in rides] == ["B"]
+    assert len(glob.glob(f"{root}/work/clean_rides/batch-*")) == 1
