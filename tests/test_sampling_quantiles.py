@@ -81,3 +81,10 @@ def test_lower_quantiles_match_brute_force(spark):
         assert got.keys() == groups.keys()
         for g, vals in groups.items():
             assert got[g] == _lower_quantile(vals, q), (g, q)
+
+
+def test_native_sample_does_not_read_its_input_twice(spark):
+    unread = spark.range(3).select(F.raise_error(F.lit("read")).cast("string").alias("year_month"))
+    assert sampling.stratified_sample(unread, fractions=0.3, method="native").columns == ["year_month"]
+    missing = spark.range(100).select(F.lit(None).cast("string").alias("year_month"))
+    assert sampling.stratified_sample(missing, fractions=1.0, method="native").count() == 0
