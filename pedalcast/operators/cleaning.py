@@ -19,7 +19,7 @@ inlined as a value, so no cross join is planned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcast.functions import (
@@ -163,11 +163,6 @@ def deduplicated_strict(raw: DataFrame) -> DataFrame:
     return keep_least_per_key(staged, "ride_id", RIDE_COLUMNS[1:], count_as="_copies")
 
 
-def clean_deduplicated_strict(unique: DataFrame) -> DataFrame:
-    """The strict cleaner's steps after ``deduplicated_strict``."""
-    return lower_rider_type(clean_deduplicated(unique))
-
-
 def clean_rides_strict(raw: DataFrame) -> DataFrame:
     """Strict cleaner: drops rides without a rider type instead of imputing.
 
@@ -175,26 +170,32 @@ def clean_rides_strict(raw: DataFrame) -> DataFrame:
     ride_id (rider type not yet lower-cased), parse, duration, then
     lower-case the rider type.
     """
-    return clean_deduplicated_strict(deduplicated_strict(raw))
-
+    return lower_rider_type(clean_deduplicated(deduplicated_strict(raw)))
 
-def strict_stage_counts(unique: DataFrame, total_input: int) -> DataFrame:
-    """Rows left after each stage of the strict cleaner, from the output of
-    ``deduplicated_strict`` and the number of delivered rows.
 
-    ``(stage_no, stage, row_count, removed)`` for input, required columns,
-    deduplication, parsing and duration.
-    """
-    checked = add_duration(parse_times(unique))
+def clean_rides_strict_counted(raw: DataFrame) -> tuple[DataFrame, Observation]:
+    """The strict cleaner's rides, and the rows left after each of its stages,
+    which are counted while the rides are written."""
+    checked = add_duration(parse_times(deduplicated_strict(raw)))
     parsed = F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
-    totals = checked.agg(
+    counts = Observation()
+    counted = checked.observe(
+        counts,
         F.coalesce(F.sum("_copies"), F.lit(0)).alias("required_columns"),
         F.count(F.lit(1)).alias("deduplication"),
-        F.count_if(parsed).alias("parsing"),
-        F.count_if(parsed & duration_ok()).alias("duration"),
+        F.count(F.when(parsed, 1)).alias("parsing"),
+        F.count(F.when(parsed & duration_ok(), 1)).alias("duration"),
     )
+    return lower_rider_type(filter_duration(drop_unparsed(counted)).select(*OUTPUT_COLUMNS)), counts
+
+
+def strict_stage_counts(spark: SparkSession, total_input: int, counts: dict) -> DataFrame:
+    """``(stage_no, stage, row_count, removed)`` for input, required columns,
+    deduplication, parsing and duration, from the number of delivered rows and
+    the counts of ``clean_rides_strict_counted``."""
     stages = ["input", "required_columns", "deduplication", "parsing", "duration"]
-    return _stage_rows(totals.withColumn("input", F.lit(total_input)), stages)
+    totals = {"input": total_input, **counts}
+    return _stage_rows(spark.range(1).select(*[F.lit(totals[name]).alias(name) for name in stages]), stages)
 
 
 def _stage_rows(totals: DataFrame, stages) -> DataFrame:

@@ -79,13 +79,14 @@ def clean_rides(spark: SparkSession, folder: str) -> DataFrame:
 def clean_rides_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Stand-alone strict cleaner: drops rides without a rider type.
 
-    Reports rows left after each stage and writes the cleaned table. The rides
-    are deduplicated once; both read that written table.
+    Reports rows left after each stage, counted on the way, and writes the
+    cleaned table.
     """
     raw = rides(spark, folder)
-    unique = write_table(cleaning.deduplicated_strict(raw), job_output(spark, folder, "clean_rides_strict_unique"))
-    report("strict_stage_counts", cleaning.strict_stage_counts(unique, raw.count()))
-    return publish_table(cleaning.clean_deduplicated_strict(unique), job_output(spark, folder, "clean_rides_strict"))
+    clean, counts = cleaning.clean_rides_strict_counted(raw)
+    published = publish_table(clean, job_output(spark, folder, "clean_rides_strict"))
+    report("strict_stage_counts", cleaning.strict_stage_counts(spark, raw.count(), counts.get))
+    return published
 
 
 def quarantine_bad_rides(spark: SparkSession, folder: str) -> DataFrame:

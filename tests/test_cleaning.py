@@ -145,3 +145,18 @@ def test_only_rows_of_repeated_ids_are_compared(spark):
     plan = optimized_plan(found)
     assert plan.index("Expand") < plan.index("Join")
     assert [tuple(r) for r in found.collect()] == [("2", 2, 1, 1)]
+
+
+def test_strict_stages_are_counted_while_the_rides_are_written(spark):
+    rows = [
+        ride("1", "2025-10-01 08:00:00", "2025-10-01 08:10:00"),
+        ride("1", "2025-10-01 08:00:00", "2025-10-01 08:10:00"),
+        ride("2", "never", "2025-10-01 08:10:00"),
+        ride("3", "2025-10-01 08:00:00", "2025-10-01 08:00:00"),
+        ride("4", "2025-10-01 08:00:00", "2025-10-01 08:10:00", rider=None),
+    ]
+    for given, left in ((rows, [5, 4, 3, 2, 1]), ([], [0, 0, 0, 0, 0])):
+        clean, counts = cleaning.clean_rides_strict_counted(frame(spark, given))
+        assert [r.ride_id for r in clean.collect()] == ["1"][: len(given)]
+        stages = cleaning.strict_stage_counts(spark, len(given), counts.get).orderBy("stage_no").collect()
+        assert [r.row_count for r in stages] == left
