@@ -7,7 +7,9 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from pedalcast.operators import models
 from pedalcast.plans import modelling
 
 
@@ -49,3 +51,11 @@ def test_importances_cover_both_models(spark, small_dir):
     for model in ("rf", "gbt"):
         total = sum(r["importance"] for r in rows if r["model"] == model)
         assert math.isclose(total, 1.0, rel_tol=1e-6)
+
+
+def test_training_rows_are_dealt_out_when_they_lie_in_few_partitions(spark):
+    rows = spark.range(1000).coalesce(1)
+    spread = models.spread_rows(rows, 100)
+    assert max(r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()) <= 110
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    assert models.spread_rows(rows, 1000).rdd.getNumPartitions() == 1
