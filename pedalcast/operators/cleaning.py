@@ -13,7 +13,7 @@ The main cleaner (``clean_rides``) runs, in order:
 Deduplication is a grouped ``min`` over a nulls-last ordering struct, which
 Spark runs as a partial aggregate before the shuffle: a ride_id repeated
 millions of times is reduced on the map side instead of landing whole in one
-task. The mode used for imputation is a scalar subquery, computed once and
+task. Rides whose id is not repeated are left where they are. The mode used for imputation is a scalar subquery, computed once and
 inlined as a value, so no cross join is planned.
 """
 
@@ -28,6 +28,7 @@ from pedalcast.functions import (
     parse_ride_time,
     strip_blank,
 )
+from pedalcast.operators.repeats import in_many_files, split_repeated
 from pedalcast.schemas import RIDE_COLUMNS, REQUIRED_RIDE_COLUMNS
 
 # Duration bounds in minutes; both are exclusive.
@@ -85,10 +86,21 @@ def keep_least_per_key(df: DataFrame, key: str = "ride_id", order_columns=None,
 
     ``order_columns`` defaults to every other column in frame order, so the
     survivor is fully determined by the data. ``count_as`` adds the number of
-    input rows of the key. Columns in ``then`` settle ties, nulls first.
+    input rows of the key. Columns in ``then`` settle ties, nulls first. Of a
+    table in many files, only rows of repeated keys are moved and compared.
     """
     if order_columns is None:
         order_columns = [c for c in df.columns if c != key]
+    if in_many_files(df):
+        single, repeated = split_repeated(df, key)
+        counted = [F.lit(1).cast("long").alias(count_as)] if count_as else []
+        return single.select(key, *order_columns, *then, *counted).unionByName(
+            _least_rows(repeated, key, order_columns, count_as, then)
+        )
+    return _least_rows(df, key, order_columns, count_as, then)
+
+
+def _least_rows(df: DataFrame, key: str, order_columns, count_as: str | None, then) -> DataFrame:
     aggs = [F.min(least_row_key(order_columns, [(c, F.col(c)) for c in then])).alias("_least")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
