@@ -107,15 +107,16 @@ def republish_corrected_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Carry corrections through to the published facts; returns and writes the
     facts that they change.
 
-    Both versions of the facts are written first and the comparison reads those
-    tables. The published facts are replaced last, from the inputs alone, so a
+    Both versions of the facts are written first, side by side, and the comparison
+    reads that table. The published facts are replaced last, from the inputs alone, so a
     run that was stopped can be started again.
     """
     delivered, fixes = rides(spark, folder), ride_fixes(spark, folder)
     merged = publish_table(integration.upsert_ride_fixes(delivered, fixes), job_output(spark, folder, "rides_merged"))
-    old = write_table(corrections.exact_facts(integration.latest_version(delivered)), job_output(spark, folder, "facts_before_fixes"))
-    new = write_table(corrections.exact_facts(merged), job_output(spark, folder, "facts_after_fixes"))
-    changes = publish_table(corrections.fact_changes(old, new), job_output(spark, folder, "fact_changes"))
+    both = corrections.paired_facts(integration.latest_version(delivered), merged)
+    both = write_table(both, job_output(spark, folder, "facts_before_and_after_fixes"))
+    changes = publish_table(corrections.changed_facts(both), job_output(spark, folder, "fact_changes"))
+    new = both.where("new is not null").select(*corrections.FACT_KEY, "day_of_week", "is_weekend", "new.*")
     publish_table(facts.project_facts(facts.index_categories(new)), job_output(spark, folder, "hourly_facts"))
     return changes
 
