@@ -82,10 +82,13 @@ def station_directory(rides: DataFrame) -> DataFrame:
     """One entry per physical station with its most frequent name, operator
     code and position over all starts and ends.
 
-    Each sighting votes for a spelling, a code and a position at once. Equal
-    votes of a spelling are summed up before names are folded, and the winners
-    are picked by a grouped minimum; ties go to the least value.
+    Each sighting votes for a spelling, a code and a position at once. Names are
+    folded once per spelling, of which there are few beside the rides, and looked
+    up before the votes are counted, so the rides' positions are read and shuffled
+    once. The winners are picked by a grouped minimum; ties go to the least value.
     """
+    names = rides.select(F.explode(F.array("start_station_name", "end_station_name")).alias("name")).where("name is not null").distinct()
+    spellings = with_station(names, "name").withColumn("spelling", compose_names("name"))
     sides = [
         F.struct(
             F.col(f"{side}_station_name").alias("name"),
@@ -95,19 +98,14 @@ def station_directory(rides: DataFrame) -> DataFrame:
         for side in ("start", "end")
     ]
     sightings = add_positions(rides).select(F.explode(F.array(*sides)).alias("s")).select("s.*").where("name is not null")
-    no_code, no_place = F.lit(None).cast("string"), F.lit(None).cast("struct<latitude:double,longitude:double>")
+    named = sightings.join(F.broadcast(spellings), "name")
+    no_text, no_place = F.lit(None).cast("string"), F.lit(None).cast("struct<latitude:double,longitude:double>")
     votes = F.array(
-        F.struct(F.lit("name").alias("kind"), no_code.alias("code"), no_place.alias("place")),
-        F.struct(F.lit("code").alias("kind"), F.col("code"), no_place.alias("place")),
-        F.struct(F.lit("place").alias("kind"), no_code.alias("code"), F.col("place")),
+        F.struct(F.lit("name").alias("kind"), F.col("spelling").alias("text"), no_place.alias("place")),
+        F.struct(F.lit("code").alias("kind"), F.col("code").alias("text"), no_place.alias("place")),
+        F.struct(F.lit("place").alias("kind"), no_text.alias("text"), F.col("place")),
     )
-    counted = sightings.select("name", F.explode(votes).alias("vote")).select("name", "vote.*").groupBy("name", "kind", "code", "place").count()
-    spelled = with_station(counted, "name")
-    spellings = spelled.select("name").distinct().withColumn("spelling", compose_names("name"))
-    values = spelled.join(spellings, "name").select(
-        "station", "kind", F.when(F.col("kind") == "name", F.col("spelling")).otherwise(F.col("code")).alias("text"), "place", "count"
-    )
-    summed = values.groupBy("station", "kind", "text", "place").agg(F.sum("count").alias("count"))
+    summed = named.select("station", F.explode(votes).alias("vote")).select("station", "vote.*").groupBy("station", "kind", "text", "place").count()
 
     def winner(kind: str, value: str) -> Column:
         usable = (F.col("kind") == kind) & F.col(value).isNotNull()

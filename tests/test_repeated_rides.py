@@ -1,9 +1,9 @@
-"""Rides of repeated ids are found by their ids alone, with the same outcome."""
+"""Jobs over tables in many files move few rows and read positions once, with the same outcome."""
 
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
-from pedalcast.operators import cleaning, integration, repeats
+from pedalcast.operators import cleaning, integration, places, repeats
 from test_cleaning import frame, ride
 
 
@@ -39,3 +39,13 @@ def test_merging_many_files_compares_only_repeated_ids(spark, tmp_path):
     merged = integration.upsert_ride_fixes(table, fixes)
     assertDataFrameEqual(merged, integration.upsert_ride_fixes(rides, fixes))
     assert merged.where("ride_id = 'r3'").first().start_station_name == "fixed"
+
+
+def test_station_directory_reads_positions_once(spark, tmp_path, capsys):
+    rides, table = _delivered(spark, f"{tmp_path}/rides")
+    directory = places.station_directory(table)
+    directory.explain("formatted")
+    reads = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema") and "start_lat" in line]
+    assert len(reads) == 1
+    found = {r.station_name: (r.station_id, r.latitude, r.sightings) for r in directory.collect()}
+    assert found == {"A": ("s1", 40.7, 65), "B": ("s2", 40.8, 65)}
