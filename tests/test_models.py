@@ -59,3 +59,18 @@ def test_training_rows_are_dealt_out_when_they_lie_in_few_partitions(spark):
     assert max(r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()) <= 110
     assert sorted(r.id for r in spread.collect()) == list(range(1000))
     assert models.spread_rows(rows, 1000).rdd.getNumPartitions() == 1
+
+
+def test_boosted_trees_of_a_longer_history_train_on_no_more_rows(spark):
+    week = spark.range(24 * 7).selectExpr(
+        "cast(id % 24 as int) as hour", "0 as start_station_name_idx", *[f"cast(id % 7 + 1 = {j} as int) as dow_{j}" for j in range(8)],
+        "cast(id % 7 in (0, 6) as int) as is_weekend", "1.5 as avg_incoming_trips", "id % 24 + id % 7 as usual",
+    )
+    history = week.crossJoin(spark.range(20).selectExpr("id % 5 as more")).selectExpr("*", "usual + more as total_demand")
+    rows = models.merge_equal_rows(models._labelled(history))
+    assert rows.selectExpr("count(*)", "min(weight)", "max(weight)").first()[:] == (24 * 7, 20, 20)
+
+    seen = week.selectExpr("*", "usual + 2 as total_demand")
+    long, short = (models.fit_boosted_trees(rows, max_iter=3, max_depth=4) for rows in (history, seen))
+    scored = short.transform(long.transform(models.assemble_features(week)).withColumnRenamed("prediction", "expected"))
+    assert scored.selectExpr("max(abs(prediction - expected))").first()[0] < 1e-9
